@@ -92,6 +92,17 @@ def ensure_database(
     )
 
 
+def new_run_database(spark: SparkSession, prefix: str, comment: str | None = None) -> str:
+    """Create a database with a name and folder no earlier run used.
+
+    Jobs that must start from an empty warehouse (rebuilds, audits of
+    exactly the tables they load) use one per run.
+    """
+    name = f"{check_identifier(prefix, 'database prefix')}_{uuid.uuid4().hex[:10]}"
+    create_database(spark, name, comment, fresh_database_location(spark, name), if_not_exists=False)
+    return name
+
+
 def drop_database(spark: SparkSession, name: str) -> None:
     """Drop a database with all its tables, if it exists."""
     check_identifier(name, "database name")
