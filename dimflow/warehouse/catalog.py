@@ -132,7 +132,7 @@ def save_table(
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{quote(database)}.{quote(table)}")
 
 
 def create_table_as_select_if_absent(
