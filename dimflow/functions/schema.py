@@ -39,13 +39,17 @@ def infer_json_schema(
     hints: str | StructType | None = None,
     multi_line: bool = True,
     sampling_ratio: float = 1.0,
+    recursive: bool = False,
 ) -> StructType:
     """Infer the schema of JSON files (a distributed pass) and apply hints.
 
     ``multi_line`` reads each file as one JSON document or array, as landed
-    exports are; JSON Lines need ``multi_line=False``.
+    exports are; JSON Lines need ``multi_line=False``.  ``recursive`` reads
+    files in nested folders (dated landing folders).
     """
     reader = spark.read.option("multiLine", str(multi_line).lower())
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if sampling_ratio < 1.0:
         reader = reader.option("samplingRatio", str(sampling_ratio))
     inferred = reader.json(paths).schema
