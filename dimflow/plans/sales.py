@@ -54,6 +54,12 @@ def source_dimensions(
     )
 
 
+def calendar_for_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension the sales star joins: whole years covering every
+    order, due and ship date."""
+    return sales_calendar(spark, order_lines(spark, source_dir))
+
+
 def build_star_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 48-column sales fact over every order line."""
     lines = order_lines(spark, source_dir)
@@ -174,6 +180,11 @@ keyed_addresses AS (
   FROM addresses
 )"""
 
+CALENDAR_SQL = f"""
+WITH {_SALES_CALENDAR_CTE}
+SELECT Date, MonthName, WeekDayName, Day, Year FROM calendar
+"""
+
 STAR_FACT_SQL = f"""
 WITH {_SALES_CALENDAR_CTE}, {_KEYED_ADDRESSES_CTE}
 SELECT t.SalesOrderID, t.RevisionNumber,

@@ -30,6 +30,9 @@ CASES = [
     (customers.load_customer_dimension_with_quarantine, customers.CUSTOMER_KEY_QUARANTINE_SQL),
     (patients.store_case_dimension, patients.CASE_DIMENSION_SQL),
     (patients.sample_dimension, patients.SAMPLE_DIMENSION_SQL),
+    (patients.store_sample_dimension, patients.SAMPLE_DIMENSION_SQL),
+    (patients.store_patient_fact, patients.PATIENT_FACT_SQL),
+    (sales.calendar_for_order_lines, sales.CALENDAR_SQL),
     (patients.samples_without_scores, patients.SAMPLES_WITHOUT_SCORES_SQL),
     (patients.sample_classes, patients.SAMPLE_CLASSES_SQL),
     (patients.merged_exports, patients.MERGED_EXPORTS_SQL),
