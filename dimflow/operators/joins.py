@@ -39,6 +39,107 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+# A key holding at least this many fact rows is hot: its rows are spread
+# over several shuffle partitions instead of one.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+# At most this many keys are treated as hot (the list reaches the driver).
+DEFAULT_MAX_HOT_KEYS = 256
+
+
+def hot_keys(
+    fact: DataFrame,
+    key: str,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """The fact's hottest join keys with the number of salt buckets each needs.
+
+    One aggregation over the key column (combined per task before its
+    shuffle) finds keys holding at least ``rows_per_task`` rows; each gets
+    ``ceil(rows / rows_per_task)`` buckets.  At most ``max_keys`` keys are
+    returned, so the result is a small literal table.
+    """
+    counts = (
+        fact.where(F.col(_quoted(key)).isNotNull())
+        .groupBy(F.col(_quoted(key)).alias("__hot_key"))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= rows_per_task)
+        .orderBy(F.desc("__rows"))
+        .limit(max_keys)
+        .collect()
+    )
+    spark = fact.sparkSession
+    key_type = fact.schema[key].dataType.simpleString()
+    rows = [(r["__hot_key"], int(-(-r["__rows"] // rows_per_task))) for r in counts]
+    return spark.createDataFrame(rows, f"__hot_key {key_type}, __buckets int")
+
+
+def salted_join(
+    fact: DataFrame,
+    side: DataFrame,
+    fact_key: str,
+    side_key: str,
+    hot: DataFrame,
+    how: str = "inner",
+) -> DataFrame:
+    """Inner or left equi-join that spreads each hot key over several
+    partitions.
+
+    A fact row of a hot key gets a salt from a hash of its own values, so a
+    retried task computes the same salt; the dimension rows of that key are
+    repeated once per salt, so every fact row still meets all of them.
+    Other keys keep salt 0, so only the hot keys' dimension rows are copied.
+    The result equals the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"salted joins keep every fact row's matches only for inner or left joins, not {how!r}")
+    hot = F.broadcast(hot)
+    with_buckets = fact.join(hot, fact[_quoted(fact_key)] == hot["__hot_key"], "left")
+    salted_fact = with_buckets.select(
+        *[with_buckets[_quoted(c)] for c in fact.columns],
+        F.pmod(F.xxhash64(*[with_buckets[_quoted(c)] for c in fact.columns]),
+               F.coalesce(F.col("__buckets"), F.lit(1))).cast("int").alias("__salt"),
+    )
+    side_buckets = side.join(hot, side[_quoted(side_key)] == hot["__hot_key"], "left")
+    salted_side = side_buckets.select(
+        *[side_buckets[_quoted(c)] for c in side.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__buckets"), F.lit(1)) - 1)).alias("__side_salt"),
+    )
+    cond = (salted_fact[_quoted(fact_key)] == salted_side[_quoted(side_key)]) & (
+        salted_fact["__salt"] == salted_side["__side_salt"]
+    )
+    return salted_fact.join(salted_side, cond, how).drop("__salt", "__side_salt")
+
+
+def skew_safe_join(
+    fact: DataFrame,
+    side: DataFrame,
+    fact_key: str,
+    side_key: str,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    hot: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Inner (or left) lookup join choosing its strategy from proven sizes.
+
+    * a dimension side proven small is broadcast: the fact is not shuffled;
+    * otherwise, for batch input, keys holding at least ``rows_per_task``
+      fact rows are salted over several partitions (``hot`` may pass keys
+      found earlier);
+    * a stream joins plainly, leaving skew to adaptive execution.
+    """
+    cond = fact[_quoted(fact_key)] == side[_quoted(side_key)]
+    if provably_small(side, max_broadcast_rows):
+        return fact.join(F.broadcast(side), cond, how)
+    if fact.isStreaming:
+        return fact.join(side, cond, how)
+    hot = hot if hot is not None else hot_keys(fact, fact_key, rows_per_task)
+    if hot.limit(1).count() == 0:
+        return fact.join(side, cond, how)
+    return salted_join(fact, side, fact_key, side_key, hot, how)
+
+
 def right_merge(
     left: DataFrame,
     right: DataFrame,

@@ -5,7 +5,8 @@ Parquet tables have no primary key, identity column or merge statement, so
 the warehouse enforces keys in its loads: check before writing, quarantine
 what fails, number missing keys, and append only new keys.  Every check is
 one aggregation by key (partial per task before the shuffle) and a join
-back, so a key held by a third of the rows costs one partial row per task.
+back that salts hot keys, so a key held by a third of the rows is spread
+over many tasks rather than sent to one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.columns import column
+from dimflow.operators.joins import skew_safe_join
 from dimflow.operators.ordering import number_rows
 from dimflow.session import ensure_checkpoint_dir
 from dimflow.warehouse.catalog import qualified
@@ -58,7 +60,7 @@ def key_status(df: DataFrame, key: str, status: str = "key_status") -> DataFrame
         .groupBy(column(key).alias("__key"))
         .agg(F.count(F.lit(1)).alias("__holders"))
     )
-    joined = df.join(counts, column(key) == F.col("__key"), "left")
+    joined = skew_safe_join(df, counts, key, "__key", how="left")
     tag = F.when(column(key).isNull(), F.lit(NULL_KEY)).when(
         F.col("__holders") > 1, F.lit(REPEATED_KEY)
     )
@@ -116,7 +118,7 @@ def key_checked_append(
     name = qualified(target_database, target_table)
     existing = spark.table(name).select(column(key).alias("__existing")).distinct()
     tagged = key_status(incoming, key, "reason")
-    tagged = tagged.join(existing, column(key) == F.col("__existing"), "left")
+    tagged = skew_safe_join(tagged, existing, key, "__existing", how="left")
     classified = tagged.select(
         *[column(c) for c in incoming.columns],
         F.coalesce(

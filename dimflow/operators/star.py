@@ -33,7 +33,13 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.casts import digits_key
 from dimflow.functions.dates import calendar_day
-from dimflow.operators.joins import DEFAULT_BROADCAST_ROWS, provably_small, sized_broadcast
+from dimflow.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    DEFAULT_ROWS_PER_TASK,
+    hot_keys,
+    provably_small,
+    skew_safe_join,
+)
 
 # Date roles: output prefix and the order-line timestamp it is keyed by.
 DATE_ROLES = (("Order", "OrderDate"), ("Due", "DueDate"), ("Ship", "ShipDate"))
@@ -134,14 +140,22 @@ def with_line_days(lines: DataFrame) -> DataFrame:
 
 
 def join_customer(
-    fact: DataFrame, customers: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame,
+    customers: DataFrame,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    side = sized_broadcast(customer_side(customers), max_broadcast_rows)
-    return fact.join(side, fact["CustomerID"] == side["__customer_key"], "inner")
+    side = customer_side(customers)
+    return skew_safe_join(fact, side, "CustomerID", "__customer_key", max_broadcast_rows, rows_per_task, hot)
 
 
 def join_address_roles(
-    fact: DataFrame, addresses: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame,
+    addresses: DataFrame,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    hot: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Join the address dimension once per role, with role-prefixed columns."""
     side = address_side(addresses)
@@ -149,16 +163,22 @@ def join_address_roles(
     for prefix, id_column in ADDRESS_ROLES:
         role = _address_role(side, prefix)
         if small:
-            role = F.broadcast(role)
-        fact = fact.join(role, fact[id_column] == role[f"__{prefix}_key"], "inner")
+            fact = fact.join(F.broadcast(role), fact[id_column] == role[f"__{prefix}_key"], "inner")
+        else:
+            role_hot = (hot or {}).get(id_column)
+            fact = skew_safe_join(fact, role, id_column, f"__{prefix}_key", None, rows_per_task, role_hot)
     return fact
 
 
 def join_product(
-    fact: DataFrame, products: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame,
+    products: DataFrame,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    side = sized_broadcast(product_side(products), max_broadcast_rows)
-    return fact.join(side, fact["ProductID"] == side["__product_key"], "inner")
+    side = product_side(products)
+    return skew_safe_join(fact, side, "ProductID", "__product_key", max_broadcast_rows, rows_per_task, hot)
 
 
 def join_date_roles(fact: DataFrame, dates: DataFrame) -> DataFrame:
@@ -173,24 +193,50 @@ def join_date_roles(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return fact
 
 
+def _hot_line_keys(
+    lines: DataFrame, dims: Dimensions, max_broadcast_rows: int | None, rows_per_task: int
+) -> dict[str, DataFrame]:
+    """Hot keys of the order lines, for each dimension too large to broadcast.
+
+    Counted on the raw lines (one key column each), before any join, so the
+    joins are not computed twice.  Streams skip this; adaptive execution
+    handles their skew.
+    """
+    if lines.isStreaming:
+        return {}
+    hot: dict[str, DataFrame] = {}
+    if not provably_small(customer_side(dims.customers), max_broadcast_rows):
+        hot["CustomerID"] = hot_keys(lines, "CustomerID", rows_per_task)
+    if not provably_small(address_side(dims.addresses), max_broadcast_rows):
+        for _, id_column in ADDRESS_ROLES:
+            hot[id_column] = hot_keys(lines, id_column, rows_per_task)
+    if not provably_small(product_side(dims.products), max_broadcast_rows):
+        hot["ProductID"] = hot_keys(lines, "ProductID", rows_per_task)
+    return hot
+
+
 def star_fact(
     lines: DataFrame,
     dims: Dimensions,
     lineage: bool = False,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Build the sales fact from order lines (batch or streaming).
 
     With ``lineage`` the fact also carries ``receipt_time`` and
     ``source_file``, captured when the lines were read.  Joins run in the
     order customer, ship-to, bill-to, product, order, due and ship date.
+    Dimensions too large to broadcast are joined with hot keys salted over
+    partitions of about ``rows_per_task`` fact rows.
     """
     keep = list(_LINE_FIELDS) + [ts for _, ts in DATE_ROLES]
     keep += list(LINEAGE_COLUMNS) if lineage else []
+    hot = _hot_line_keys(lines, dims, max_broadcast_rows, rows_per_task)
     fact = with_line_days(lines.select(*keep))
-    fact = join_customer(fact, dims.customers, max_broadcast_rows)
-    fact = join_address_roles(fact, dims.addresses, max_broadcast_rows)
-    fact = join_product(fact, dims.products, max_broadcast_rows)
+    fact = join_customer(fact, dims.customers, max_broadcast_rows, rows_per_task, hot.get("CustomerID"))
+    fact = join_address_roles(fact, dims.addresses, max_broadcast_rows, rows_per_task, hot)
+    fact = join_product(fact, dims.products, max_broadcast_rows, rows_per_task, hot.get("ProductID"))
     fact = join_date_roles(fact, dims.dates)
     columns = STAR_COLUMNS + (list(LINEAGE_COLUMNS) if lineage else [])
     return fact.select(*columns)
@@ -227,16 +273,16 @@ UNMATCHED_COLUMNS = [
 ]
 
 
-def _key_flags(keys: DataFrame, key: str, flag: str, max_broadcast_rows: int | None) -> DataFrame:
+def _key_flags(keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Distinct non-NULL keys with a constant true ``flag`` column."""
-    distinct = keys.where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return sized_broadcast(distinct, max_broadcast_rows)
+    return keys.where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
 def unmatched_lines(
     lines: DataFrame,
     dims: Dimensions,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Order lines that yield no star fact row, with the joins each fails.
 
@@ -249,28 +295,30 @@ def unmatched_lines(
         "ProductID",
         *[calendar_day(F.col(ts)).alias(f"__{prefix}_line_day") for prefix, ts in DATE_ROLES],
     )
-    customers = _key_flags(
-        customer_side(dims.customers).select("__customer_key"), "__customer_key", "__has_customer",
-        max_broadcast_rows,
+    hot = _hot_line_keys(lines, dims, max_broadcast_rows, rows_per_task)
+    customers = _key_flags(customer_side(dims.customers).select("__customer_key"), "__customer_key", "__has_customer")
+    fact = skew_safe_join(
+        fact, customers, "CustomerID", "__customer_key", max_broadcast_rows, rows_per_task,
+        hot.get("CustomerID"), how="left",
     )
-    fact = fact.join(customers, fact["CustomerID"] == customers["__customer_key"], "left")
 
-    address_keys = _key_flags(
-        address_side(dims.addresses).select("__address_key"), "__address_key", "__has_address",
-        max_broadcast_rows,
-    )
+    address_keys = _key_flags(address_side(dims.addresses).select("__address_key"), "__address_key", "__has_address")
+    small_addresses = provably_small(address_keys, max_broadcast_rows)
     for prefix, id_column in ADDRESS_ROLES:
         role = address_keys.select(
             F.col("__address_key").alias(f"__{prefix}_key"),
             F.col("__has_address").alias(f"__has_{prefix}"),
         )
-        fact = fact.join(role, fact[id_column] == role[f"__{prefix}_key"], "left")
+        fact = skew_safe_join(
+            fact, role, id_column, f"__{prefix}_key", max_broadcast_rows if small_addresses else None,
+            rows_per_task, hot.get(id_column), how="left",
+        )
 
-    products = _key_flags(
-        product_side(dims.products).select("__product_key"), "__product_key", "__has_product",
-        max_broadcast_rows,
+    products = _key_flags(product_side(dims.products).select("__product_key"), "__product_key", "__has_product")
+    fact = skew_safe_join(
+        fact, products, "ProductID", "__product_key", max_broadcast_rows, rows_per_task,
+        hot.get("ProductID"), how="left",
     )
-    fact = fact.join(products, fact["ProductID"] == products["__product_key"], "left")
 
     for prefix, _ in DATE_ROLES:
         days = F.broadcast(

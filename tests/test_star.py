@@ -119,3 +119,27 @@ def test_calendar_and_covering_years(spark):
         ("2024-03-01", "March", "Friday", 1, 2024),
     ]
     assert covering_years(lines(spark), "OrderDate", "ShipDate") == (dt.date(2023, 1, 1), dt.date(2030, 12, 31))
+
+
+def test_salted_star_equals_the_broadcast_star(spark, sf001):
+    """Dimensions too large to broadcast: the hot customer is salted."""
+    from dimflow.plans import sales
+
+    lines_df = sales.order_lines(spark, sf001)
+    dims_ = sales.source_dimensions(spark, sf001, lines_df)
+    salted = star_fact(lines_df, dims_, max_broadcast_rows=10, rows_per_task=200)
+    plain = star_fact(lines_df, dims_)
+    plan = plan_text(salted)
+    assert "SortMergeJoin" in plan and "xxhash64" in plan
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_salted_quarantine_equals_the_broadcast_one(spark, sf001):
+    from dimflow.plans import sales
+
+    lines_df = sales.order_lines(spark, sf001)
+    dims_ = sales.source_dimensions(spark, sf001, lines_df)
+    salted = unmatched_lines(lines_df, dims_, max_broadcast_rows=10, rows_per_task=200)
+    plain = unmatched_lines(lines_df, dims_)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert plain.count() > 0
