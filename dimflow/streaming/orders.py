@@ -3,9 +3,10 @@
 Order lines land as files that each hold one JSON array of records, in
 dated folders under a landing folder.  The pipeline stages are:
 
-* **raw** -- a file stream over the landing folder.  Every field is read
-  as text and then cast to the tracked schema's type, so one bad value
-  nulls only that field instead of the whole array file.
+* **raw** -- a file stream over the landing folder, parsed with the
+  tracked schema in permissive mode: a value that does not fit its type
+  becomes NULL, and the other fields and records of the array file are
+  kept.
 * **bronze** -- raw rows plus ``receipt_time`` (processing time) and
   ``source_file`` (the file's full path), captured at the file scan.
 * **silver** -- the bronze stream joined to static dimensions as the sales
@@ -30,7 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from dimflow.functions.schema import (
     infer_json_schema,
@@ -151,17 +152,6 @@ def tracked_schema(
     return merged
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-
-
-def _typed(field: StructField):
-    name = "`" + field.name.replace("`", "``") + "`"
-    if isinstance(field.dataType, StringType):
-        return F.col(name)
-    return F.col(name).try_cast(field.dataType).alias(field.name)
-
-
 def read_landed_orders(
     spark: SparkSession,
     landing: str,
@@ -178,21 +168,21 @@ def read_landed_orders(
     is also exposed under that session view.
     """
     reader = (
-        spark.readStream.schema(_as_text(schema))
+        spark.readStream.schema(schema)
         .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    text = reader.json(landing)
-    cols = [_typed(f) for f in schema.fields]
+    records = reader.json(landing)
+    cols = [F.col("`" + f.name.replace("`", "``") + "`") for f in schema.fields]
     if lineage:
         cols += [
             F.current_timestamp().alias("receipt_time"),
             F.col("_metadata.file_path").alias("source_file"),
         ]
-    typed = text.select(*cols)
+    typed = records.select(*cols)
     if view_name:
         typed.createOrReplaceTempView(view_name)
     return typed
