@@ -21,19 +21,19 @@ def month_name(ts_column: str) -> F.Column:
     return F.date_format(calendar_day(F.col(ts_column)), "MMMM")
 
 
-def customer_month_report(fact: DataFrame) -> DataFrame:
+def customer_month_counts(fact: DataFrame) -> DataFrame:
     """Order lines per customer, name and order month name over the fact.
 
     ``ProductCount`` counts fact rows (lines, not distinct products), and
     the month is the name only, so the same month of different years
-    merges.  Names group exactly as stored.  Sorted by the count, largest
-    first.
+    merges.  Names group exactly as stored.
     """
-    return (
-        fact.groupBy(*REPORT_KEYS)
-        .agg(F.count("ProductID").alias("ProductCount"))
-        .orderBy(F.desc("ProductCount"))
-    )
+    return fact.groupBy(*REPORT_KEYS).agg(F.count("ProductID").alias("ProductCount"))
+
+
+def customer_month_report(fact: DataFrame) -> DataFrame:
+    """The customer-month counts sorted by the count, largest first."""
+    return customer_month_counts(fact).orderBy(F.desc("ProductCount"))
 
 
 def lines_per_customer_month(lines: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def batch_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def busiest_customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten busiest customer-months of the sales report."""
-    return reports.busiest_customer_months(batch_sales_report(spark, source_dir), 10)
+    return reports.busiest_customer_months(reports.customer_month_counts(build_star_fact(spark, source_dir)), 10)
 
 
 def product_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
