@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dimflow.plans import customers, dimensions, patients, sales
@@ -44,14 +46,22 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+# sf0.01, and the small copy with NULLs, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_equals_sql(spark, sf001, con, job, sql):
-    assert_same(job(spark, sf001), con, sql)
+def test_job_equals_sql(spark, folder, job, sql):
+    path, con = folder
+    assert_same(job(spark, path), con, sql)
 
 
 def test_preview_rows_come_from_the_table(spark, sf001):
