@@ -120,6 +120,7 @@ def skew_safe_join(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     hot: DataFrame | None = None,
     how: str = "inner",
+    small: bool | None = None,
 ) -> DataFrame:
     """Inner (or left) lookup join choosing its strategy from proven sizes.
 
@@ -128,9 +129,11 @@ def skew_safe_join(
       fact rows are salted over several partitions (``hot`` may pass keys
       found earlier);
     * a stream joins plainly, leaving skew to adaptive execution.
+
+    ``small`` passes a size decision made earlier, skipping the check.
     """
     cond = fact[_quoted(fact_key)] == side[_quoted(side_key)]
-    if provably_small(side, max_broadcast_rows):
+    if small if small is not None else provably_small(side, max_broadcast_rows):
         return fact.join(F.broadcast(side), cond, how)
     if fact.isStreaming:
         return fact.join(side, cond, how)

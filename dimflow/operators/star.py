@@ -145,9 +145,12 @@ def join_customer(
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     hot: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     side = customer_side(customers)
-    return skew_safe_join(fact, side, "CustomerID", "__customer_key", max_broadcast_rows, rows_per_task, hot)
+    return skew_safe_join(
+        fact, side, "CustomerID", "__customer_key", max_broadcast_rows, rows_per_task, hot, small=small
+    )
 
 
 def join_address_roles(
@@ -156,10 +159,11 @@ def join_address_roles(
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     hot: dict[str, DataFrame] | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join the address dimension once per role, with role-prefixed columns."""
     side = address_side(addresses)
-    small = provably_small(side, max_broadcast_rows)
+    small = small if small is not None else provably_small(side, max_broadcast_rows)
     for prefix, id_column in ADDRESS_ROLES:
         role = _address_role(side, prefix)
         if small:
@@ -176,9 +180,12 @@ def join_product(
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     hot: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     side = product_side(products)
-    return skew_safe_join(fact, side, "ProductID", "__product_key", max_broadcast_rows, rows_per_task, hot)
+    return skew_safe_join(
+        fact, side, "ProductID", "__product_key", max_broadcast_rows, rows_per_task, hot, small=small
+    )
 
 
 def join_date_roles(fact: DataFrame, dates: DataFrame) -> DataFrame:
@@ -193,9 +200,16 @@ def join_date_roles(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return fact
 
 
-def _hot_line_keys(
-    lines: DataFrame, dims: Dimensions, max_broadcast_rows: int | None, rows_per_task: int
-) -> dict[str, DataFrame]:
+def dimension_sizes(dims: Dimensions, max_broadcast_rows: int | None) -> dict[str, bool]:
+    """Which dimension sides are proven small enough to broadcast."""
+    return {
+        "customer": provably_small(customer_side(dims.customers), max_broadcast_rows),
+        "address": provably_small(address_side(dims.addresses), max_broadcast_rows),
+        "product": provably_small(product_side(dims.products), max_broadcast_rows),
+    }
+
+
+def _hot_line_keys(lines: DataFrame, small: dict[str, bool], rows_per_task: int) -> dict[str, DataFrame]:
     """Hot keys of the order lines, for each dimension too large to broadcast.
 
     Counted on the raw lines (one key column each), before any join, so the
@@ -205,12 +219,12 @@ def _hot_line_keys(
     if lines.isStreaming:
         return {}
     hot: dict[str, DataFrame] = {}
-    if not provably_small(customer_side(dims.customers), max_broadcast_rows):
+    if not small["customer"]:
         hot["CustomerID"] = hot_keys(lines, "CustomerID", rows_per_task)
-    if not provably_small(address_side(dims.addresses), max_broadcast_rows):
+    if not small["address"]:
         for _, id_column in ADDRESS_ROLES:
             hot[id_column] = hot_keys(lines, id_column, rows_per_task)
-    if not provably_small(product_side(dims.products), max_broadcast_rows):
+    if not small["product"]:
         hot["ProductID"] = hot_keys(lines, "ProductID", rows_per_task)
     return hot
 
@@ -232,11 +246,16 @@ def star_fact(
     """
     keep = list(_LINE_FIELDS) + [ts for _, ts in DATE_ROLES]
     keep += list(LINEAGE_COLUMNS) if lineage else []
-    hot = _hot_line_keys(lines, dims, max_broadcast_rows, rows_per_task)
+    small = dimension_sizes(dims, max_broadcast_rows)
+    hot = _hot_line_keys(lines, small, rows_per_task)
     fact = with_line_days(lines.select(*keep))
-    fact = join_customer(fact, dims.customers, max_broadcast_rows, rows_per_task, hot.get("CustomerID"))
-    fact = join_address_roles(fact, dims.addresses, max_broadcast_rows, rows_per_task, hot)
-    fact = join_product(fact, dims.products, max_broadcast_rows, rows_per_task, hot.get("ProductID"))
+    fact = join_customer(
+        fact, dims.customers, max_broadcast_rows, rows_per_task, hot.get("CustomerID"), small["customer"]
+    )
+    fact = join_address_roles(fact, dims.addresses, max_broadcast_rows, rows_per_task, hot, small["address"])
+    fact = join_product(
+        fact, dims.products, max_broadcast_rows, rows_per_task, hot.get("ProductID"), small["product"]
+    )
     fact = join_date_roles(fact, dims.dates)
     columns = STAR_COLUMNS + (list(LINEAGE_COLUMNS) if lineage else [])
     return fact.select(*columns)
@@ -295,29 +314,29 @@ def unmatched_lines(
         "ProductID",
         *[calendar_day(F.col(ts)).alias(f"__{prefix}_line_day") for prefix, ts in DATE_ROLES],
     )
-    hot = _hot_line_keys(lines, dims, max_broadcast_rows, rows_per_task)
+    small = dimension_sizes(dims, max_broadcast_rows)
+    hot = _hot_line_keys(lines, small, rows_per_task)
     customers = _key_flags(customer_side(dims.customers).select("__customer_key"), "__customer_key", "__has_customer")
     fact = skew_safe_join(
         fact, customers, "CustomerID", "__customer_key", max_broadcast_rows, rows_per_task,
-        hot.get("CustomerID"), how="left",
+        hot.get("CustomerID"), how="left", small=small["customer"],
     )
 
     address_keys = _key_flags(address_side(dims.addresses).select("__address_key"), "__address_key", "__has_address")
-    small_addresses = provably_small(address_keys, max_broadcast_rows)
     for prefix, id_column in ADDRESS_ROLES:
         role = address_keys.select(
             F.col("__address_key").alias(f"__{prefix}_key"),
             F.col("__has_address").alias(f"__has_{prefix}"),
         )
         fact = skew_safe_join(
-            fact, role, id_column, f"__{prefix}_key", max_broadcast_rows if small_addresses else None,
-            rows_per_task, hot.get(id_column), how="left",
+            fact, role, id_column, f"__{prefix}_key", max_broadcast_rows, rows_per_task,
+            hot.get(id_column), how="left", small=small["address"],
         )
 
     products = _key_flags(product_side(dims.products).select("__product_key"), "__product_key", "__has_product")
     fact = skew_safe_join(
         fact, products, "ProductID", "__product_key", max_broadcast_rows, rows_per_task,
-        hot.get("ProductID"), how="left",
+        hot.get("ProductID"), how="left", small=small["product"],
     )
 
     for prefix, _ in DATE_ROLES:
