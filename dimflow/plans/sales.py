@@ -156,7 +156,7 @@ def load_fact_with_quarantine(
     return spark.table(f"{database}.{quarantine_table}")
 
 
-# Reference SQL (DuckDB dialect) over the raw sources registered as views
+# The expected results as SQL (DuckDB dialect) over the raw sources, registered as views
 # under their names.  Tests compare each job with the statement named for
 # what it computes.
 

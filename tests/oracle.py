@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB results of reference SQL as multisets."""
+"""Compare Spark results with DuckDB results of SQL statements as multisets."""
 
 from __future__ import annotations
 

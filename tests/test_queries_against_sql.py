@@ -1,4 +1,4 @@
-"""Each job over the sample tables equals its reference SQL run by DuckDB."""
+"""Each job over the sample tables equals its expected result written as SQL and run by DuckDB."""
 
 from __future__ import annotations
 

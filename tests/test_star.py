@@ -31,6 +31,7 @@ def line(detail, customer, ship, bill, product, order_ts, ship_ts):
 
 
 def dims(spark):
+    # made-up customers, addresses and products for the test
     customers = spark.createDataFrame(
         [(1, "Ann", "Lee"), (2, "Bo", "Kim"), (2, "Bo", "Kim"), (None, "No", "Key")],
         "CustomerID bigint, FirstName string, LastName string",

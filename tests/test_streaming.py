@@ -23,6 +23,7 @@ from dimflow.warehouse.catalog import new_run_database
 
 
 def record(detail, customer=1, day=5, comment=None, qty=2):
+    """A made-up order record for the test."""
     ts = f"2023-03-{day:02d}T23:59:59.999999"
     rec = {
         "SalesOrderDetailID": detail, "SalesOrderID": 100 + detail, "RevisionNumber": 1, "OrderDate": ts,
@@ -45,6 +46,7 @@ def land(root, name, records):
 
 
 def dims(spark):
+    # made-up dimension rows for the test
     return Dimensions(
         spark.createDataFrame([(1, "Ann", "Lee"), (1, "Ann", "Lee")], "CustomerID bigint, FirstName string, LastName string"),
         spark.createDataFrame([("10", "l1", None, "C", "S", "1")],
