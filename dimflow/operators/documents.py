@@ -13,7 +13,14 @@ are plain comparisons, reach the Parquet reader as pushed filters:
   fields.
 
 A missing field reads as NULL: it fails ``$eq``, the ordering operators
-and ``$in``, and passes ``$ne`` and ``$nin``.  Any other operator raises.
+and ``$in``, and passes ``$ne`` and ``$nin``; equality with ``None``
+matches exactly the missing or NULL fields.  Any other operator raises.
+
+Scalar fields become plain SQL predicates (``$ne`` and ``$nin`` with an
+explicit ``IS NULL`` branch), so Parquet scans receive them as pushed
+filters.  A predicate may be NULL where a field is missing; a filter treats
+that as false, and no condition is ever negated as a whole, so the result is
+that of two-valued logic.
 """
 
 from __future__ import annotations
@@ -63,15 +70,21 @@ def _field_condition(schema: StructType, path: str, spec: Any) -> Column:
             values = list(value)
             if is_list:
                 hit = _any_element(col, lambda x, vs=values: x.isin(vs))
+                parts.append(hit if op == "$in" else ~hit)
+            elif op == "$in":
+                parts.append(col.isin(values))
             else:
-                hit = F.coalesce(col.isin(values), F.lit(False))
-            parts.append(hit if op == "$in" else ~hit)
+                parts.append(col.isNull() | ~col.isin(values))
         elif op in ("$eq", "$ne"):
             if is_list:
                 hit = _any_element(col, lambda x, v=value: x == F.lit(v))
+                parts.append(hit if op == "$eq" else ~hit)
+            elif value is None:
+                parts.append(col.isNull() if op == "$eq" else col.isNotNull())
+            elif op == "$eq":
+                parts.append(col == F.lit(value))
             else:
-                hit = F.coalesce(col == F.lit(value), F.lit(False))
-            parts.append(hit if op == "$eq" else ~hit)
+                parts.append(col.isNull() | (col != F.lit(value)))
         else:
             if is_list:
                 compare = {
@@ -88,19 +101,20 @@ def _field_condition(schema: StructType, path: str, spec: Any) -> Column:
                     "$lt": col < F.lit(value),
                     "$lte": col <= F.lit(value),
                 }[op]
-                parts.append(F.coalesce(cmp, F.lit(False)))
+                parts.append(cmp)
     return _all(parts)
 
 
 def _all(parts: Sequence[Column]) -> Column:
-    out = F.lit(True)
-    for p in parts:
+    out = parts[0] if parts else F.lit(True)
+    for p in parts[1:]:
         out = out & p
     return out
 
 
 def condition_column(schema: StructType, condition: Mapping[str, Any] | None) -> Column:
-    """Translate a condition document into a boolean, never-NULL Column."""
+    """Translate a condition document into a boolean filter Column (NULL
+    where a compared field is missing, which a filter treats as false)."""
     if not condition:
         return F.lit(True)
     parts = []
@@ -112,9 +126,9 @@ def condition_column(schema: StructType, condition: Mapping[str, Any] | None) ->
             if key == "$and":
                 parts.append(_all(subs))
             else:
-                out = F.lit(False)
-                for s in subs:
-                    out = out | s
+                out = subs[0]
+                for sub in subs[1:]:
+                    out = out | sub
                 parts.append(out)
         elif key.startswith("$"):
             raise ValueError(f"unsupported condition operator {key!r}")

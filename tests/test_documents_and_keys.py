@@ -48,7 +48,9 @@ def test_conditions_treat_missing_as_mongo_does(spark):
     assert ids(find(d, {"tags": "vip"})) == [1]
     assert ids(find(d, {"$or": [{"profile.segment": {"$in": ["corporate"]}}, {"tags": "x"}]})) == [2, 5, 5]
     assert ids(find(d, {"$and": [{"CustomerID": {"$gt": 1}}, {"CustomerID": {"$lt": 4}}]})) == [2, 3]
-    assert ids(find(d, {"Title": None})) == []
+    # equality with null matches a missing or NULL field, as in document databases
+    assert ids(find(d, {"Title": None})) == [2]
+    assert ids(find(d, {"Title": {"$ne": None}})) == [1, 3, 4, 5, 5]
 
 
 def test_unsupported_operator_raises(spark):
@@ -157,3 +159,15 @@ def test_json_array_scan_empty_array_and_hints(spark, tmp_path):
     df = json_array_scan(spark, [str(tmp_path / "a.json"), str(tmp_path / "b.json")], hints="ts TIMESTAMP_NTZ")
     got = sorted((r.id, r.ts) for r in df.collect())
     assert got == [(1, dt.datetime(2024, 1, 2, 3, 4, 5, 123456)), (2, None)]
+
+
+def test_scalar_conditions_reach_the_parquet_scan(spark, tmp_path):
+    from tests.oracle import plan_text
+
+    path = str(tmp_path / "docs.parquet")
+    docs(spark).write.parquet(path)
+    found = find(spark.read.parquet(path), {"profile.loyalty_tier": {"$gte": 3}, "Title": {"$ne": "Mr."}})
+    plan = plan_text(found)
+    assert "GreaterThanOrEqual(profile.loyalty_tier,3)" in plan
+    assert "Or(IsNull(Title),Not(EqualTo(Title,Mr.)))" in plan
+    assert ids(found) == [2, 5, 5]

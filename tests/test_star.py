@@ -144,3 +144,19 @@ def test_salted_quarantine_equals_the_broadcast_one(spark, sf001):
     plain = unmatched_lines(lines_df, dims_)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     assert plain.count() > 0
+
+
+def test_report_scan_reads_only_needed_columns_with_pushed_filters(spark, sf001):
+    from dimflow.plans import sales
+
+    plan = plan_text(sales.batch_sales_report(spark, sf001))
+    scan = re.search(r"ReadSchema: (struct<OrderDate.*)", plan).group(1)
+    assert "LineTotal" not in scan and "Comment" not in scan
+    assert "IsNotNull(CustomerID)" in plan
+
+
+def test_numbering_uses_no_unpartitioned_window(spark):
+    from dimflow.operators.ordering import number_rows
+
+    plan = plan_text(number_rows(spark.range(100).repartition(4), [F.col("id").desc()]))
+    assert "Window" not in plan and "SinglePartition" not in plan
