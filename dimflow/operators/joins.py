@@ -125,17 +125,17 @@ def skew_safe_join(
     """Inner (or left) lookup join choosing its strategy from proven sizes.
 
     * a dimension side proven small is broadcast: the fact is not shuffled;
-    * otherwise, for batch input, keys holding at least ``rows_per_task``
-      fact rows are salted over several partitions (``hot`` may pass keys
-      found earlier);
-    * a stream joins plainly, leaving skew to adaptive execution.
+    * otherwise keys holding at least ``rows_per_task`` fact rows are salted
+      over several partitions; ``hot`` may pass keys found earlier, and for
+      a stream it must (a stream cannot be counted ahead), else the stream
+      joins plainly.
 
     ``small`` passes a size decision made earlier, skipping the check.
     """
     cond = fact[_quoted(fact_key)] == side[_quoted(side_key)]
     if small if small is not None else provably_small(side, max_broadcast_rows):
         return fact.join(F.broadcast(side), cond, how)
-    if fact.isStreaming:
+    if hot is None and fact.isStreaming:
         return fact.join(side, cond, how)
     hot = hot if hot is not None else hot_keys(fact, fact_key, rows_per_task)
     if hot.limit(1).count() == 0:

@@ -26,11 +26,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "positio
     """Sort ``df`` by ``order`` and add a 1-based ``position`` column.
 
     The order should be total (or tied rows identical) for positions to be
-    repeatable.
+    repeatable.  A hash of each row breaks remaining ties, so the range
+    partitioning can split rows that share a sort key but differ elsewhere.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tie_break = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    ordered = df.orderBy(*order, tie_break).checkpoint(eager=True)
     marked = ordered.select(
         "*",
         F.spark_partition_id().alias("__part"),

@@ -209,15 +209,22 @@ def dimension_sizes(dims: Dimensions, max_broadcast_rows: int | None) -> dict[st
     }
 
 
-def _hot_line_keys(lines: DataFrame, small: dict[str, bool], rows_per_task: int) -> dict[str, DataFrame]:
+def _hot_line_keys(
+    lines: DataFrame, small: dict[str, bool], rows_per_task: int, key_sample: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Hot keys of the order lines, for each dimension too large to broadcast.
 
     Counted on the raw lines (one key column each), before any join, so the
-    joins are not computed twice.  Streams skip this; adaptive execution
-    handles their skew.
+    joins are not computed twice.  A stream cannot be counted ahead, so for
+    streaming lines the keys are counted on ``key_sample`` instead: a batch
+    frame with the same key columns, such as the rows already stored from
+    the stream.  Adaptive execution does not run inside streaming
+    micro-batches, so this is what splits a hot customer there.
     """
     if lines.isStreaming:
-        return {}
+        if key_sample is None:
+            return {}
+        lines = key_sample
     hot: dict[str, DataFrame] = {}
     if not small["customer"]:
         hot["CustomerID"] = hot_keys(lines, "CustomerID", rows_per_task)
@@ -235,6 +242,7 @@ def star_fact(
     lineage: bool = False,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    key_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Build the sales fact from order lines (batch or streaming).
 
@@ -242,12 +250,13 @@ def star_fact(
     ``source_file``, captured when the lines were read.  Joins run in the
     order customer, ship-to, bill-to, product, order, due and ship date.
     Dimensions too large to broadcast are joined with hot keys salted over
-    partitions of about ``rows_per_task`` fact rows.
+    partitions of about ``rows_per_task`` fact rows; for a stream the hot
+    keys are counted on ``key_sample``.
     """
     keep = list(_LINE_FIELDS) + [ts for _, ts in DATE_ROLES]
     keep += list(LINEAGE_COLUMNS) if lineage else []
     small = dimension_sizes(dims, max_broadcast_rows)
-    hot = _hot_line_keys(lines, small, rows_per_task)
+    hot = _hot_line_keys(lines, small, rows_per_task, key_sample)
     fact = with_line_days(lines.select(*keep))
     fact = join_customer(
         fact, dims.customers, max_broadcast_rows, rows_per_task, hot.get("CustomerID"), small["customer"]

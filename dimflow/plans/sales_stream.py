@@ -68,8 +68,11 @@ def run_bronze(spark: SparkSession, layout: StreamLayout) -> str:
 
 
 def run_silver(spark: SparkSession, layout: StreamLayout, dims: Dimensions) -> str:
-    """Drain rows appended to bronze into the silver fact table."""
-    stream = silver_orders(table_stream(spark, layout.bronze), dims)
+    """Drain rows appended to bronze into the silver fact table.
+
+    Hot keys for salting are counted on what bronze holds at the start.
+    """
+    stream = silver_orders(table_stream(spark, layout.bronze), dims, stored_bronze=spark.table(layout.bronze))
     drain(append_to_table(stream, layout.silver, layout.checkpoint("silver")))
     return layout.silver
 

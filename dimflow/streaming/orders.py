@@ -39,7 +39,7 @@ from dimflow.functions.schema import (
     schema_from_text,
     schema_to_text,
 )
-from dimflow.operators.joins import DEFAULT_BROADCAST_ROWS
+from dimflow.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_ROWS_PER_TASK
 from dimflow.operators.star import Dimensions, star_fact
 
 # Type hints for the order records: the warehouse's 26 hints, widened where
@@ -194,10 +194,21 @@ def bronze_orders(spark: SparkSession, landing: str, schema: StructType) -> Data
 
 
 def silver_orders(
-    bronze: DataFrame, dims: Dimensions, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+    bronze: DataFrame,
+    dims: Dimensions,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    stored_bronze: DataFrame | None = None,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
-    """The sales star over a stream of bronze rows, lineage kept."""
-    return star_fact(bronze, dims, lineage=True, max_broadcast_rows=max_broadcast_rows)
+    """The sales star over a stream of bronze rows, lineage kept.
+
+    ``stored_bronze`` (the bronze table as a batch frame) is where hot keys
+    are counted when a dimension is too large to broadcast.
+    """
+    return star_fact(
+        bronze, dims, lineage=True, max_broadcast_rows=max_broadcast_rows,
+        rows_per_task=rows_per_task, key_sample=stored_bronze,
+    )
 
 
 def append_to_table(

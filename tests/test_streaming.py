@@ -17,6 +17,7 @@ from dimflow.streaming.orders import (
     landing_manifest,
     read_landed_orders,
     rows_per_file,
+    table_stream,
     tracked_schema,
 )
 from dimflow.warehouse.catalog import new_run_database
@@ -115,3 +116,16 @@ def test_manifest_lists_empty_files(spark, tmp_path):
         out.write("[]")
     got = {r.batch_file: r.records for r in landing_manifest(spark, lay.landing, root).collect()}
     assert got == {"landing/orders/2023/03/05/a.json": 2, "landing/orders/empty.json": 0}
+
+
+def test_silver_stream_salts_hot_keys_counted_on_bronze(spark, tmp_path):
+    root, lay = layout(spark, tmp_path)
+    land(root, "2023/03/05/a.json", [record(i) for i in range(1, 9)] + [record(20, customer=2)])
+    run_bronze(spark, lay)
+    stored = spark.table(lay.bronze)
+    stream = star_fact(table_stream(spark, lay.bronze), dims(spark), lineage=True,
+                       max_broadcast_rows=1, rows_per_task=2, key_sample=stored)
+    drain(append_to_table(stream, f"{lay.database}.salted", lay.checkpoint("salted")))
+    got = sorted(r.SalesOrderDetailID for r in spark.table(f"{lay.database}.salted").collect())
+    want = sorted(r.SalesOrderDetailID for r in star_fact(stored, dims(spark), lineage=True).collect())
+    assert got == want and len(got) == 16
