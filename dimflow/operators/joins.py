@@ -215,18 +215,20 @@ def lookup_join(
     dim_key: str,
     dim_columns: Sequence[str],
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner lookup of ``dim_columns`` from ``dim`` for each fact row.
 
     Unmatched and NULL-keyed fact rows are dropped; a repeated dimension key
     multiplies its fact rows.  Only the key and the wanted columns of the
-    dimension are read.
+    dimension are read.  The dimension is broadcast when proven small, else
+    hot fact keys are salted (``skew_safe_join``).
     """
     key_name = "__lookup_key"
     side = dim.select(F.col(_quoted(dim_key)).alias(key_name), *[_quoted(c) for c in dim_columns])
     side = side.where(F.col(key_name).isNotNull())
-    side = sized_broadcast(side, max_broadcast_rows)
-    return fact.join(side, fact[_quoted(fact_key)] == side[key_name], "inner").drop(key_name)
+    joined = skew_safe_join(fact, side, fact_key, key_name, max_broadcast_rows, rows_per_task)
+    return joined.drop(key_name)
 
 
 def dimension_join(
