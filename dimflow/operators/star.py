@@ -38,6 +38,7 @@ from dimflow.operators.joins import (
     DEFAULT_ROWS_PER_TASK,
     hot_keys,
     provably_small,
+    provably_small_all,
     skew_safe_join,
 )
 
@@ -201,12 +202,15 @@ def join_date_roles(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def dimension_sizes(dims: Dimensions, max_broadcast_rows: int | None) -> dict[str, bool]:
-    """Which dimension sides are proven small enough to broadcast."""
-    return {
-        "customer": provably_small(customer_side(dims.customers), max_broadcast_rows),
-        "address": provably_small(address_side(dims.addresses), max_broadcast_rows),
-        "product": provably_small(product_side(dims.products), max_broadcast_rows),
-    }
+    """Which dimension sides are proven small enough to broadcast (one job)."""
+    return provably_small_all(
+        {
+            "customer": customer_side(dims.customers),
+            "address": address_side(dims.addresses),
+            "product": product_side(dims.products),
+        },
+        max_broadcast_rows,
+    )
 
 
 def _hot_line_keys(

@@ -108,3 +108,11 @@ def test_sized_broadcast_only_for_small_sides(spark):
     small = fact.join(sized_broadcast(dim, 10), "id")
     assert "BroadcastHashJoin" in plan_text(small)
     assert sized_broadcast(dim, 9) is dim
+
+
+def test_size_probes_in_one_job(spark):
+    from dimflow.operators.joins import provably_small_all
+
+    got = provably_small_all({"a": spark.range(5), "b": spark.range(50), "c": spark.range(0)}, 10)
+    assert got == {"a": True, "b": False, "c": True}
+    assert provably_small_all({"a": spark.range(5)}, None) == {"a": False}
