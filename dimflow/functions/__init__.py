@@ -1,0 +1 @@
+"""Column functions: lenient casts, the calendar, collation and schema hints."""

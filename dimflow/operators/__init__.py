@@ -1,0 +1,2 @@
+"""DataFrame operators: columns, joins, the sales star, reports, ordering,
+document queries and key handling."""

@@ -1,0 +1 @@
+"""Warehouse databases and tables: catalog helpers, typed loads and audits."""

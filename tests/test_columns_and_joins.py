@@ -116,3 +116,11 @@ def test_size_probes_in_one_job(spark):
     got = provably_small_all({"a": spark.range(5), "b": spark.range(50), "c": spark.range(0)}, 10)
     assert got == {"a": True, "b": False, "c": True}
     assert provably_small_all({"a": spark.range(5)}, None) == {"a": False}
+
+
+def test_command_line_writes_a_job_result(spark, sf001, tmp_path):
+    from dimflow.__main__ import main
+
+    out = str(tmp_path / "report")
+    assert main(["order-totals", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/order_lines.parquet").select("SalesOrderID").distinct().count()
