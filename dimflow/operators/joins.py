@@ -26,20 +26,29 @@ def provably_small(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS)
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def provably_small_all(frames: dict[str, DataFrame], max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> dict[str, bool]:
+def provably_small_all(
+    frames: dict[str, DataFrame], max_rows: int | None | dict[str, int | None] = DEFAULT_BROADCAST_ROWS
+) -> dict[str, bool]:
     """``provably_small`` for several frames in one Spark job.
 
-    Each frame contributes at most ``max_rows + 1`` marker rows to a union
+    ``max_rows`` is one bound for all frames or a bound per frame name.
+    Each frame contributes at most ``bound + 1`` marker rows to a union
     whose counts per frame decide; one job replaces one per frame.
     """
-    if not max_rows or not frames:
-        return {name: False for name in frames}
-    probes = [df.limit(max_rows + 1).select(F.lit(name).alias("__frame")) for name, df in frames.items()]
+    bounds = max_rows if isinstance(max_rows, dict) else {name: max_rows for name in frames}
+    checked = {name: df for name, df in frames.items() if bounds.get(name)}
+    result = {name: False for name in frames}
+    if not checked:
+        return result
+    probes = [
+        df.limit(bounds[name] + 1).select(F.lit(name).alias("__frame")) for name, df in checked.items()
+    ]
     union = probes[0]
     for probe in probes[1:]:
         union = union.unionByName(probe)
     counts = {r["__frame"]: r["n"] for r in union.groupBy("__frame").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in frames}
+    result.update({name: counts.get(name, 0) <= bounds[name] for name in checked})
+    return result
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -123,13 +123,12 @@ def _address_role(side: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _date_role(dates: DataFrame, prefix: str) -> DataFrame:
-    return F.broadcast(
-        dates.select(
-            F.col("Date").alias(f"__{prefix}_day"),
-            *[F.col(src).alias(prefix + suffix) for src, suffix in DATE_FIELDS],
-        )
+def _date_role(dates: DataFrame, prefix: str, small: bool = True) -> DataFrame:
+    role = dates.select(
+        F.col("Date").alias(f"__{prefix}_day"),
+        *[F.col(src).alias(prefix + suffix) for src, suffix in DATE_FIELDS],
     )
+    return F.broadcast(role) if small else role
 
 
 def with_line_days(lines: DataFrame) -> DataFrame:
@@ -189,18 +188,24 @@ def join_product(
     )
 
 
-def join_date_roles(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def join_date_roles(fact: DataFrame, dates: DataFrame, small: bool = True) -> DataFrame:
     """Join the calendar once per date role on the line's calendar day.
 
-    ``fact`` must carry the day keys of ``with_line_days``.  The calendar
-    has one row per day of a bounded span, so it is always broadcast.
+    ``fact`` must carry the day keys of ``with_line_days``.  The calendar has
+    one row per day of its span and is broadcast unless ``small`` is false
+    (a span too wide to prove small, e.g. from a far-future date).
     """
     for prefix, _ in DATE_ROLES:
-        role = _date_role(dates, prefix)
+        role = _date_role(dates, prefix, small)
         fact = fact.join(role, fact[f"__{prefix}_line_day"] == role[f"__{prefix}_day"], "inner")
     return fact
 
 
+# The calendar has its own bound: a day row is small, and a span wider than
+# this (some far-future date in the data) is joined without broadcast.
+CALENDAR_BROADCAST_ROWS = 1_000_000
+
+
 def dimension_sizes(dims: Dimensions, max_broadcast_rows: int | None) -> dict[str, bool]:
     """Which dimension sides are proven small enough to broadcast (one job)."""
     return provably_small_all(
@@ -208,8 +213,14 @@ def dimension_sizes(dims: Dimensions, max_broadcast_rows: int | None) -> dict[st
             "customer": customer_side(dims.customers),
             "address": address_side(dims.addresses),
             "product": product_side(dims.products),
+            "dates": dims.dates,
+        },
+        {
+            "customer": max_broadcast_rows,
+            "address": max_broadcast_rows,
+            "product": max_broadcast_rows,
+            "dates": CALENDAR_BROADCAST_ROWS,
         },
-        max_broadcast_rows,
     )
 
 
@@ -269,7 +280,7 @@ def star_fact(
     fact = join_product(
         fact, dims.products, max_broadcast_rows, rows_per_task, hot.get("ProductID"), small["product"]
     )
-    fact = join_date_roles(fact, dims.dates)
+    fact = join_date_roles(fact, dims.dates, small["dates"])
     columns = STAR_COLUMNS + (list(LINEAGE_COLUMNS) if lineage else [])
     return fact.select(*columns)
 
@@ -353,11 +364,12 @@ def unmatched_lines(
     )
 
     for prefix, _ in DATE_ROLES:
-        days = F.broadcast(
+        days = (
             dims.dates.select(F.col("Date").alias(f"__{prefix}_day"))
             .distinct()
             .withColumn(f"__has_{prefix}_day", F.lit(True))
         )
+        days = F.broadcast(days) if small["dates"] else days
         fact = fact.join(days, fact[f"__{prefix}_line_day"] == days[f"__{prefix}_day"], "left")
 
     def missing(flag: str):

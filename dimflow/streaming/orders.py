@@ -65,6 +65,8 @@ ORDER_RECORD_COLUMNS = [
 ]
 
 RAW_VIEW = "orders_raw_tempview"
+# Landed files taken per micro-batch: a backlog drains in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def declared_order_schema() -> StructType:
@@ -157,7 +159,7 @@ def read_landed_orders(
     landing: str,
     schema: StructType,
     view_name: str | None = RAW_VIEW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     lineage: bool = False,
 ) -> DataFrame:
     """A stream of order records from files landing under ``landing``.
@@ -310,6 +312,11 @@ def reconcile_landing(
     )
 
 
-def table_stream(spark: SparkSession, table: str) -> DataFrame:
+def table_stream(
+    spark: SparkSession, table: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
     """A stream of the rows appended to a catalog table."""
-    return spark.readStream.table(table)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.table(table)

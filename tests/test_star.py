@@ -160,3 +160,12 @@ def test_numbering_uses_no_unpartitioned_window(spark):
 
     plan = plan_text(number_rows(spark.range(100).repartition(4), [F.col("id").desc()]))
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def test_wide_calendar_is_joined_without_broadcast(spark, monkeypatch):
+    import dimflow.operators.star as star_module
+
+    monkeypatch.setattr(star_module, "CALENDAR_BROADCAST_ROWS", 10)
+    fact = star_fact(lines(spark), dims(spark))
+    assert sorted(r.SalesOrderDetailID for r in fact.collect()) == [1, 1, 2, 2]
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan_text(fact), re.M)) == 4
