@@ -167,5 +167,7 @@ def test_wide_calendar_is_joined_without_broadcast(spark, monkeypatch):
 
     monkeypatch.setattr(star_module, "CALENDAR_BROADCAST_ROWS", 10)
     fact = star_fact(lines(spark), dims(spark))
+    planned = plan_text(fact)  # before running: the planned, not the adaptive, joins
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", planned, re.M)) == 4
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", planned, re.M)) == 3
     assert sorted(r.SalesOrderDetailID for r in fact.collect()) == [1, 1, 2, 2]
-    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan_text(fact), re.M)) == 4
