@@ -76,17 +76,19 @@ def hot_keys(
     key: str,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """The fact's hottest join keys with the number of salt buckets each needs.
 
     One aggregation over the key column (combined per task before its
     shuffle) finds keys holding at least ``rows_per_task`` rows; each gets
     ``ceil(rows / rows_per_task)`` buckets.  At most ``max_keys`` keys are
-    returned, so the result is a small literal table.
+    returned, so the result is a small literal table.  With ``null_safe``
+    the NULL key counts too (for joins where NULL keys match each other).
     """
+    keyed = fact if null_safe else fact.where(F.col(_quoted(key)).isNotNull())
     counts = (
-        fact.where(F.col(_quoted(key)).isNotNull())
-        .groupBy(F.col(_quoted(key)).alias("__hot_key"))
+        keyed.groupBy(F.col(_quoted(key)).alias("__hot_key"))
         .agg(F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__rows") >= rows_per_task)
         .orderBy(F.desc("__rows"))
@@ -106,6 +108,7 @@ def salted_join(
     side_key: str,
     hot: DataFrame,
     how: str = "inner",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Inner or left equi-join that spreads each hot key over several
     partitions.
@@ -118,19 +121,23 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted joins keep every fact row's matches only for inner or left joins, not {how!r}")
+
+    def equal(a, b):
+        return a.eqNullSafe(b) if null_safe else a == b
+
     hot = F.broadcast(hot)
-    with_buckets = fact.join(hot, fact[_quoted(fact_key)] == hot["__hot_key"], "left")
+    with_buckets = fact.join(hot, equal(fact[_quoted(fact_key)], hot["__hot_key"]), "left")
     salted_fact = with_buckets.select(
         *[with_buckets[_quoted(c)] for c in fact.columns],
         F.pmod(F.xxhash64(*[with_buckets[_quoted(c)] for c in fact.columns]),
                F.coalesce(F.col("__buckets"), F.lit(1))).cast("int").alias("__salt"),
     )
-    side_buckets = side.join(hot, side[_quoted(side_key)] == hot["__hot_key"], "left")
+    side_buckets = side.join(hot, equal(side[_quoted(side_key)], hot["__hot_key"]), "left")
     salted_side = side_buckets.select(
         *[side_buckets[_quoted(c)] for c in side.columns],
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__buckets"), F.lit(1)) - 1)).alias("__side_salt"),
     )
-    cond = (salted_fact[_quoted(fact_key)] == salted_side[_quoted(side_key)]) & (
+    cond = equal(salted_fact[_quoted(fact_key)], salted_side[_quoted(side_key)]) & (
         salted_fact["__salt"] == salted_side["__side_salt"]
     )
     return salted_fact.join(salted_side, cond, how).drop("__salt", "__side_salt")
@@ -146,6 +153,7 @@ def skew_safe_join(
     hot: DataFrame | None = None,
     how: str = "inner",
     small: bool | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Inner (or left) lookup join choosing its strategy from proven sizes.
 
@@ -156,16 +164,18 @@ def skew_safe_join(
       joins plainly.
 
     ``small`` passes a size decision made earlier, skipping the check.
+    With ``null_safe`` NULL keys match each other.
     """
-    cond = fact[_quoted(fact_key)] == side[_quoted(side_key)]
+    fk, sk = fact[_quoted(fact_key)], side[_quoted(side_key)]
+    cond = fk.eqNullSafe(sk) if null_safe else fk == sk
     if small if small is not None else provably_small(side, max_broadcast_rows):
         return fact.join(F.broadcast(side), cond, how)
     if hot is None and fact.isStreaming:
         return fact.join(side, cond, how)
-    hot = hot if hot is not None else hot_keys(fact, fact_key, rows_per_task)
+    hot = hot if hot is not None else hot_keys(fact, fact_key, rows_per_task, null_safe=null_safe)
     if hot.limit(1).count() == 0:
         return fact.join(side, cond, how)
-    return salted_join(fact, side, fact_key, side_key, hot, how)
+    return salted_join(fact, side, fact_key, side_key, hot, how, null_safe)
 
 
 def right_merge(
@@ -174,6 +184,8 @@ def right_merge(
     on: str,
     suffixes: tuple[str, str] = ("_x", "_y"),
     null_keys_match: bool = True,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Right outer merge on a shared key column, as a table-merge library does.
 
@@ -183,6 +195,10 @@ def right_merge(
     right columns other than the key.  Other names present on both sides get
     the suffixes.  NULL keys match each other unless ``null_keys_match`` is
     false, which gives SQL semantics.
+
+    It runs as a left join from the right side, so the left side is
+    broadcast when proven small and hot keys (NULL included when NULLs
+    match) are salted otherwise.
     """
     if on not in left.columns or on not in right.columns:
         raise ValueError(f"merge key {on!r} must be a column of both sides")
@@ -201,10 +217,9 @@ def right_merge(
     rhs = right.select(
         *[F.col(_quoted(c)).alias(rkey if c == on else right_name(c)) for c in right.columns]
     )
-    cond = (
-        lhs[lkey].eqNullSafe(rhs[rkey]) if null_keys_match else lhs[lkey] == rhs[rkey]
+    joined = skew_safe_join(
+        rhs, lhs, rkey, lkey, max_broadcast_rows, rows_per_task, how="left", null_safe=null_keys_match
     )
-    joined = lhs.join(rhs, cond, "right")
     out = [
         F.col(rkey).alias(on) if c == on else F.col(_quoted(left_name(c)))
         for c in left.columns

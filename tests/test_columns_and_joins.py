@@ -124,3 +124,17 @@ def test_command_line_writes_a_job_result(spark, sf001, tmp_path):
     out = str(tmp_path / "report")
     assert main(["order-totals", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/order_lines.parquet").select("SalesOrderID").distinct().count()
+
+
+def test_salted_right_merge_equals_the_plain_one(spark):
+    left = spark.createDataFrame(
+        [(1, i) for i in range(30)] + [(None, 100), (None, 101), (2, 7)], "k bigint, a bigint"
+    )
+    right = spark.createDataFrame(
+        [(1, 10), (1, 11), (None, 12), (None, 13), (None, 14), (3, 15)], "k bigint, b bigint"
+    )
+    plain = right_merge(left, right, "k", max_broadcast_rows=1000)
+    salted = right_merge(left, right, "k", max_broadcast_rows=1, rows_per_task=2)
+    assert "xxhash64" in plan_text(salted)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert plain.count() == 30 * 2 + 2 * 3 + 1
