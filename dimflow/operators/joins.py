@@ -77,8 +77,9 @@ def hot_keys(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
     null_safe: bool = False,
+    buckets_column: str = "__buckets",
 ) -> DataFrame:
-    """The fact's hottest join keys with the number of salt buckets each needs.
+    """The hottest join keys of a frame with the salt buckets each needs.
 
     One aggregation over the key column (combined per task before its
     shuffle) finds keys holding at least ``rows_per_task`` rows; each gets
@@ -98,7 +99,23 @@ def hot_keys(
     spark = fact.sparkSession
     key_type = fact.schema[key].dataType.simpleString()
     rows = [(r["__hot_key"], int(-(-r["__rows"] // rows_per_task))) for r in counts]
-    return spark.createDataFrame(rows, f"__hot_key {key_type}, __buckets int")
+    return spark.createDataFrame(rows, f"__hot_key {key_type}, {buckets_column} int")
+
+
+def _hot_table(fact_hot: DataFrame | None, side_hot: DataFrame | None) -> DataFrame:
+    """One row per hot key: buckets over the fact rows and over the side rows."""
+    if fact_hot is None:
+        fact_hot = side_hot.select("__hot_key", F.lit(1).alias("__buckets")).limit(0)
+    if "__side_buckets" in fact_hot.columns:
+        fact_hot = fact_hot.drop("__side_buckets")
+    if side_hot is None:
+        return fact_hot.withColumn("__side_buckets", F.lit(1))
+    both = fact_hot.join(side_hot, fact_hot["__hot_key"].eqNullSafe(side_hot["__hot_key"]), "full")
+    return both.select(
+        F.coalesce(fact_hot["__hot_key"], side_hot["__hot_key"]).alias("__hot_key"),
+        F.coalesce(fact_hot["__buckets"], F.lit(1)).alias("__buckets"),
+        F.coalesce(side_hot["__side_buckets"], F.lit(1)).alias("__side_buckets"),
+    )
 
 
 def salted_join(
@@ -111,36 +128,52 @@ def salted_join(
     null_safe: bool = False,
 ) -> DataFrame:
     """Inner or left equi-join that spreads each hot key over several
-    partitions.
-
-    A fact row of a hot key gets a salt from a hash of its own values, so a
-    retried task computes the same salt; the dimension rows of that key are
-    repeated once per salt, so every fact row still meets all of them.
-    Other keys keep salt 0, so only the hot keys' dimension rows are copied.
-    The result equals the plain join.
+    partitions, on whichever side it is hot.
+
+    ``hot`` lists keys with ``__buckets`` (how many ways the key's fact rows
+    are split) and optionally ``__side_buckets`` (the same for its side
+    rows).  A row is split by a hash of its own values, so a retried task
+    computes the same salt, and the other side's rows of that key are
+    repeated once per salt, so every matching pair meets exactly once.  For
+    a left join, copies of a fact row that meet nothing are dropped when its
+    key is hot on the side, where the key is known to exist; other keys keep
+    one copy, so unmatched rows stay.  The result equals the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted joins keep every fact row's matches only for inner or left joins, not {how!r}")
+    if "__side_buckets" not in hot.columns:
+        hot = hot.withColumn("__side_buckets", F.lit(1))
 
     def equal(a, b):
         return a.eqNullSafe(b) if null_safe else a == b
 
     hot = F.broadcast(hot)
-    with_buckets = fact.join(hot, equal(fact[_quoted(fact_key)], hot["__hot_key"]), "left")
-    salted_fact = with_buckets.select(
-        *[with_buckets[_quoted(c)] for c in fact.columns],
-        F.pmod(F.xxhash64(*[with_buckets[_quoted(c)] for c in fact.columns]),
-               F.coalesce(F.col("__buckets"), F.lit(1))).cast("int").alias("__salt"),
+    one = F.lit(1)
+    f = fact.join(hot, equal(fact[_quoted(fact_key)], hot["__hot_key"]), "left")
+    fb, fs = F.coalesce(f["__buckets"], one), F.coalesce(f["__side_buckets"], one)
+    salted_fact = f.select(
+        *[f[_quoted(c)] for c in fact.columns],
+        F.pmod(F.xxhash64(*[f[_quoted(c)] for c in fact.columns]), fb).cast("int").alias("__f_salt"),
+        F.explode(F.sequence(F.lit(0), fs - 1)).alias("__s_salt"),
+        (fs > 1).alias("__side_hot"),
     )
-    side_buckets = side.join(hot, equal(side[_quoted(side_key)], hot["__hot_key"]), "left")
-    salted_side = side_buckets.select(
-        *[side_buckets[_quoted(c)] for c in side.columns],
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__buckets"), F.lit(1)) - 1)).alias("__side_salt"),
+    d = side.join(hot, equal(side[_quoted(side_key)], hot["__hot_key"]), "left")
+    db, ds = F.coalesce(d["__buckets"], one), F.coalesce(d["__side_buckets"], one)
+    salted_side = d.select(
+        *[d[_quoted(c)] for c in side.columns],
+        F.explode(F.sequence(F.lit(0), db - 1)).alias("__side_f_salt"),
+        F.pmod(F.xxhash64(*[d[_quoted(c)] for c in side.columns]), ds).cast("int").alias("__side_s_salt"),
+        F.lit(True).alias("__matched"),
     )
-    cond = equal(salted_fact[_quoted(fact_key)], salted_side[_quoted(side_key)]) & (
-        salted_fact["__salt"] == salted_side["__side_salt"]
+    cond = (
+        equal(salted_fact[_quoted(fact_key)], salted_side[_quoted(side_key)])
+        & (salted_fact["__f_salt"] == salted_side["__side_f_salt"])
+        & (salted_fact["__s_salt"] == salted_side["__side_s_salt"])
     )
-    return salted_fact.join(salted_side, cond, how).drop("__salt", "__side_salt")
+    joined = salted_fact.join(salted_side, cond, how)
+    if how == "left":
+        joined = joined.where(~(F.col("__side_hot") & F.col("__matched").isNull()))
+    return joined.drop("__f_salt", "__s_salt", "__side_hot", "__side_f_salt", "__side_s_salt", "__matched")
 
 
 def skew_safe_join(
@@ -158,10 +191,10 @@ def skew_safe_join(
     """Inner (or left) lookup join choosing its strategy from proven sizes.
 
     * a dimension side proven small is broadcast: the fact is not shuffled;
-    * otherwise keys holding at least ``rows_per_task`` fact rows are salted
-      over several partitions; ``hot`` may pass keys found earlier, and for
-      a stream it must (a stream cannot be counted ahead), else the stream
-      joins plainly.
+    * otherwise keys holding at least ``rows_per_task`` rows on either side
+      are salted over several partitions; ``hot`` may pass fact-side keys
+      found earlier, and for a stream it must (a stream cannot be counted
+      ahead), else the stream joins plainly.
 
     ``small`` passes a size decision made earlier, skipping the check.
     With ``null_safe`` NULL keys match each other.
@@ -172,10 +205,12 @@ def skew_safe_join(
         return fact.join(F.broadcast(side), cond, how)
     if hot is None and fact.isStreaming:
         return fact.join(side, cond, how)
-    hot = hot if hot is not None else hot_keys(fact, fact_key, rows_per_task, null_safe=null_safe)
-    if hot.limit(1).count() == 0:
+    fact_hot = hot if hot is not None else hot_keys(fact, fact_key, rows_per_task, null_safe=null_safe)
+    side_hot = hot_keys(side, side_key, rows_per_task, null_safe=null_safe, buckets_column="__side_buckets")
+    table = _hot_table(fact_hot, side_hot)
+    if table.limit(1).count() == 0:
         return fact.join(side, cond, how)
-    return salted_join(fact, side, fact_key, side_key, hot, how, null_safe)
+    return salted_join(fact, side, fact_key, side_key, table, how, null_safe)
 
 
 def right_merge(

@@ -138,3 +138,23 @@ def test_salted_right_merge_equals_the_plain_one(spark):
     assert "xxhash64" in plan_text(salted)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     assert plain.count() == 30 * 2 + 2 * 3 + 1
+
+
+def test_two_sided_salting_equals_the_plain_join(spark):
+    from dimflow.operators.joins import skew_safe_join
+
+    # key 1 is hot in the fact, key 2 hot in the side, key 3 hot in both,
+    # key 4 unmatched, NULL keys on both sides
+    fact = spark.createDataFrame(
+        [(1, i) for i in range(12)] + [(2, 100), (2, 101)] + [(3, 200 + i) for i in range(6)]
+        + [(4, 300), (None, 400)], "k bigint, a bigint")
+    side = spark.createDataFrame(
+        [(1, 0)] + [(2, j) for j in range(9)] + [(3, 50 + j) for j in range(5)] + [(None, 99)],
+        "k bigint, b bigint")
+    for how in ("inner", "left"):
+        for null_safe in (False, True):
+            cond = fact["k"].eqNullSafe(side["k"]) if null_safe else fact["k"] == side["k"]
+            plain = fact.join(side, cond, how).select(fact["k"], "a", "b")
+            salted = skew_safe_join(fact, side.withColumnRenamed("k", "sk"), "k", "sk", max_broadcast_rows=1,
+                                    rows_per_task=3, how=how, null_safe=null_safe).select("k", "a", "b")
+            assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0, (how, null_safe)
