@@ -251,6 +251,27 @@ def _hot_line_keys(
     return hot
 
 
+@dataclass(frozen=True)
+class JoinPlan:
+    """Size and hot-key decisions for joining order lines to the dimensions."""
+
+    small: dict[str, bool]
+    hot: dict[str, DataFrame]
+
+
+def plan_joins(
+    lines: DataFrame,
+    dims: Dimensions,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    key_sample: DataFrame | None = None,
+) -> JoinPlan:
+    """Decide once which dimensions broadcast and which line keys are hot,
+    for every job that joins the same lines to the same dimensions."""
+    small = dimension_sizes(dims, max_broadcast_rows)
+    return JoinPlan(small, _hot_line_keys(lines, small, rows_per_task, key_sample))
+
+
 def star_fact(
     lines: DataFrame,
     dims: Dimensions,
@@ -258,6 +279,7 @@ def star_fact(
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     key_sample: DataFrame | None = None,
+    plan: JoinPlan | None = None,
 ) -> DataFrame:
     """Build the sales fact from order lines (batch or streaming).
 
@@ -266,12 +288,13 @@ def star_fact(
     order customer, ship-to, bill-to, product, order, due and ship date.
     Dimensions too large to broadcast are joined with hot keys salted over
     partitions of about ``rows_per_task`` fact rows; for a stream the hot
-    keys are counted on ``key_sample``.
+    keys are counted on ``key_sample``.  ``plan`` reuses size and hot-key
+    decisions made for the same lines (see ``plan_joins``).
     """
     keep = list(_LINE_FIELDS) + [ts for _, ts in DATE_ROLES]
     keep += list(LINEAGE_COLUMNS) if lineage else []
-    small = dimension_sizes(dims, max_broadcast_rows)
-    hot = _hot_line_keys(lines, small, rows_per_task, key_sample)
+    plan = plan or plan_joins(lines, dims, max_broadcast_rows, rows_per_task, key_sample)
+    small, hot = plan.small, plan.hot
     fact = with_line_days(lines.select(*keep))
     fact = join_customer(
         fact, dims.customers, max_broadcast_rows, rows_per_task, hot.get("CustomerID"), small["customer"]
@@ -326,6 +349,7 @@ def unmatched_lines(
     dims: Dimensions,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    plan: JoinPlan | None = None,
 ) -> DataFrame:
     """Order lines that yield no star fact row, with the joins each fails.
 
@@ -338,8 +362,8 @@ def unmatched_lines(
         "ProductID",
         *[calendar_day(F.col(ts)).alias(f"__{prefix}_line_day") for prefix, ts in DATE_ROLES],
     )
-    small = dimension_sizes(dims, max_broadcast_rows)
-    hot = _hot_line_keys(lines, small, rows_per_task)
+    plan = plan or plan_joins(lines, dims, max_broadcast_rows, rows_per_task)
+    small, hot = plan.small, plan.hot
     customers = _key_flags(customer_side(dims.customers).select("__customer_key"), "__customer_key", "__has_customer")
     fact = skew_safe_join(
         fact, customers, "CustomerID", "__customer_key", max_broadcast_rows, rows_per_task,

@@ -19,7 +19,14 @@ from dimflow.functions.dates import calendar_day, covering_years, date_dimension
 from dimflow.operators import reports
 from dimflow.operators.joins import dimension_join
 from dimflow.operators.ordering import preview
-from dimflow.operators.star import Dimensions, address_roles, date_roles, star_fact, unmatched_lines
+from dimflow.operators.star import (
+    Dimensions,
+    address_roles,
+    date_roles,
+    plan_joins,
+    star_fact,
+    unmatched_lines,
+)
 from dimflow.sources.tables import (
     ADDRESSES,
     CUSTOMER_DOCS,
@@ -150,9 +157,10 @@ def load_fact_with_quarantine(
     """
     lines = order_lines(spark, source_dir)
     dims = source_dimensions(spark, source_dir, lines)
+    plan = plan_joins(lines, dims)
     ensure_database(spark, database, location=location)
-    save_table(star_fact(lines, dims), database, fact_table)
-    save_table(unmatched_lines(lines, dims), database, quarantine_table)
+    save_table(star_fact(lines, dims, plan=plan), database, fact_table)
+    save_table(unmatched_lines(lines, dims, plan=plan), database, quarantine_table)
     return spark.table(f"{database}.{quarantine_table}")
 
 
