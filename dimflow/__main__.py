@@ -35,6 +35,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m dimflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source_dir", help="folder holding <source>.parquet datasets")

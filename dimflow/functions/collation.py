@@ -16,6 +16,7 @@ CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
 
 def collated(text: Column, collation: str = CASE_ACCENT_INSENSITIVE) -> Column:
+    """``text`` under ``collation`` (case- and accent-insensitive by default)."""
     return F.collate(text, collation)
 
 

@@ -58,10 +58,12 @@ def infer_json_schema(
 
 
 def schema_to_text(schema: StructType) -> str:
+    """A schema as JSON text, for storing at a schema location."""
     return schema.json()
 
 
 def schema_from_text(text: str) -> StructType:
+    """The schema stored by ``schema_to_text``."""
     return StructType.fromJson(json.loads(text))
 
 

@@ -98,6 +98,7 @@ class Dimensions:
 
 
 def customer_side(customers: DataFrame) -> DataFrame:
+    """Customer rows keyed for the join, with the names the fact carries."""
     return customers.select(
         F.col("CustomerID").alias("__customer_key"), "FirstName", "LastName"
     ).where(F.col("__customer_key").isNotNull())
@@ -111,6 +112,7 @@ def address_side(addresses: DataFrame) -> DataFrame:
 
 
 def product_side(products: DataFrame) -> DataFrame:
+    """Product rows keyed for the join, with the product number."""
     return products.select(F.col("ProductID").alias("__product_key"), "ProductNumber").where(
         F.col("__product_key").isNotNull()
     )
@@ -147,6 +149,7 @@ def join_customer(
     hot: DataFrame | None = None,
     small: bool | None = None,
 ) -> DataFrame:
+    """Inner join of the fact to the customer dimension."""
     side = customer_side(customers)
     return skew_safe_join(
         fact, side, "CustomerID", "__customer_key", max_broadcast_rows, rows_per_task, hot, small=small
@@ -182,6 +185,7 @@ def join_product(
     hot: DataFrame | None = None,
     small: bool | None = None,
 ) -> DataFrame:
+    """Inner join of the fact to the product dimension."""
     side = product_side(products)
     return skew_safe_join(
         fact, side, "ProductID", "__product_key", max_broadcast_rows, rows_per_task, hot, small=small

@@ -13,6 +13,7 @@ from dimflow.warehouse.catalog import ensure_database, save_table
 
 
 def customer_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer documents, one row per document."""
     return read_source(spark, source_dir, CUSTOMER_DOCS)
 
 

@@ -40,6 +40,7 @@ DATE_COLUMNS = ("OrderDate", "DueDate", "ShipDate")
 
 
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw order lines."""
     return read_source(spark, source_dir, ORDER_LINES)
 
 
@@ -53,6 +54,7 @@ def sales_calendar(spark: SparkSession, lines: DataFrame, span: tuple[dt.date, d
 def source_dimensions(
     spark: SparkSession, source_dir: str, lines: DataFrame, span: tuple[dt.date, dt.date] | None = None
 ) -> Dimensions:
+    """The four dimensions of the star, from the source folder."""
     return Dimensions(
         customers=read_source(spark, source_dir, CUSTOMER_DOCS),
         addresses=read_source(spark, source_dir, ADDRESSES),
@@ -85,10 +87,12 @@ def busiest_customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, quantity and amount per product over the fact."""
     return reports.product_sales_totals(build_star_fact(spark, source_dir))
 
 
 def ship_state_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and amount per ship-to state and order month over the fact."""
     return reports.ship_state_month_totals(build_star_fact(spark, source_dir))
 
 
@@ -102,10 +106,12 @@ def customer_product_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ship_and_bill_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ship-to and bill-to address of each order line."""
     return address_roles(order_lines(spark, source_dir), read_source(spark, source_dir, ADDRESSES))
 
 
 def order_due_ship_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar attributes of each line's order, due and ship day."""
     lines = order_lines(spark, source_dir)
     return date_roles(lines, sales_calendar(spark, lines))
 
@@ -127,18 +133,22 @@ def order_and_ship_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity and exact amount per order."""
     return reports.order_totals(order_lines(spark, source_dir))
 
 
 def lines_per_customer_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per customer and order month name."""
     return reports.lines_per_customer_month(order_lines(spark, source_dir))
 
 
 def ranked_customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer-month counts, numbered largest first."""
     return reports.rank_by_count(reports.lines_per_customer_month(order_lines(spark, source_dir)))
 
 
 def order_lines_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five order lines, for inspection."""
     return preview(order_lines(spark, source_dir), 5)
 
 

@@ -30,6 +30,7 @@ def check_identifier(name: str, what: str = "name") -> str:
 
 
 def qualified(database: str, table: str) -> str:
+    """A quoted ``database.table`` name, both parts checked."""
     return f"{quote(check_identifier(database, 'database name'))}.{quote(check_identifier(table, 'table name'))}"
 
 
@@ -132,6 +133,7 @@ def save_table(
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether the catalog has ``database.table``."""
     return spark.catalog.tableExists(f"{quote(database)}.{quote(table)}")
 
 
