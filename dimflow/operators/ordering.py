@@ -1,11 +1,11 @@
 """Sorting, numbering, top-k and previews.
 
 Numbering every row of a sorted table is done without moving all rows
-into one task: the table is range-partitioned and sorted by Spark, stored
-once as a reliable checkpoint so the partition bounds cannot change, and
-each row's position is the number of rows in earlier partitions plus its
-place inside its own partition.  Only one count per partition reaches the
-driver.
+into one task: exact copies are collapsed, the table is range-partitioned
+and sorted by Spark, stored once as a reliable checkpoint so the partition
+bounds cannot change, and each row's position is the number of rows in
+earlier partitions plus the copies before it inside its own partition.
+Only one count per partition reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,47 +14,54 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from dimflow.session import ensure_checkpoint_dir
 
-# monotonically_increasing_id keeps the partition index above bit 33 and the
-# record number inside the partition in the low 33 bits.
-_RECORD_BITS = 33
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Sort ``df`` by ``order`` and add a 1-based ``position`` column.
 
     The order should be total (or tied rows identical) for positions to be
-    repeatable.  A hash of each row breaks remaining ties, so the range
-    partitioning can split rows that share a sort key but differ elsewhere.
+    repeatable.  Exact copies are first collapsed into one row with a copy
+    count (combined per task before the shuffle), so a group of copies
+    holding a large share of the rows never lands in one partition; a hash
+    of each row breaks the remaining ties, so the range partitioning can
+    split rows that share a sort key.  Each copy then gets its own position.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    tie_break = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    ordered = df.orderBy(*order, tie_break).checkpoint(eager=True)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    groupable = not any(isinstance(f.dataType, MapType) for f in df.schema.fields)
+    if groupable:
+        collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    else:
+        collapsed = df.withColumn("__copies", F.lit(1).cast("long"))
+    tie_break = F.xxhash64(*cols)
+    ordered = collapsed.orderBy(*order, tie_break).checkpoint(eager=True)
     marked = ordered.select(
         "*",
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__row_id"),
     )
-    counts = sorted(
+    totals = sorted(
         (r["__part"], r["n"])
-        for r in marked.groupBy("__part").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in marked.groupBy("__part").agg(F.sum("__copies").alias("n")).collect()
     )
     offsets, total = [], 0
-    for part, n in counts:
+    for part, n in totals:
         offsets.append((part, total))
         total += n
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "__part int, __offset long")
-    in_partition = F.col("__row_id") - F.shiftleft(F.col("__part").cast("long"), _RECORD_BITS)
-    numbered = marked.join(F.broadcast(offset_df), "__part").select(
-        (F.col("__offset") + in_partition + 1).alias(position),
+    # Copies before each row inside its partition: a window per partition,
+    # in the stored (sorted) order; one partition is a bounded share of rows.
+    within = Window.partitionBy("__part").orderBy("__row_id").rowsBetween(Window.unboundedPreceding, -1)
+    started = marked.join(F.broadcast(offset_df), "__part").withColumn(
+        "__first", F.col("__offset") + F.coalesce(F.sum("__copies").over(within), F.lit(0)) + 1
+    )
+    return started.select(
+        F.explode(F.sequence(F.col("__first"), F.col("__first") + F.col("__copies") - 1)).alias(position),
         *[F.col(f"`{c}`") for c in df.columns],
     )
-    # The checkpoint keeps the sorted partitions in order and the broadcast
-    # join does not move rows, so the output is already in position order.
-    return numbered
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:

@@ -171,3 +171,15 @@ def test_scalar_conditions_reach_the_parquet_scan(spark, tmp_path):
     assert "GreaterThanOrEqual(profile.loyalty_tier,3)" in plan
     assert "Or(IsNull(Title),Not(EqualTo(Title,Mr.)))" in plan
     assert ids(found) == [2, 5, 5]
+
+
+def test_number_rows_spreads_a_large_group_of_copies(spark):
+    from tests.oracle import plan_text
+
+    rows = [(1, "same")] * 500 + [(i % 7, f"r{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "score int, label string").repartition(9)
+    numbered = number_rows(df, [F.col("score").desc(), F.col("label").asc()])
+    got = sorted((r.position, r.score, r.label) for r in numbered.collect())
+    want = [(i + 1, s, t) for i, (s, t) in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))]
+    assert got == want
+    assert "Window" in plan_text(numbered) and "SinglePartition" not in plan_text(numbered)

@@ -159,7 +159,8 @@ def test_numbering_uses_no_unpartitioned_window(spark):
     from dimflow.operators.ordering import number_rows
 
     plan = plan_text(number_rows(spark.range(100).repartition(4), [F.col("id").desc()]))
-    assert "Window" not in plan and "SinglePartition" not in plan
+    assert "SinglePartition" not in plan
+    assert re.search(r"hashpartitioning\(__part", plan)  # the only window is per range partition
 
 
 def test_wide_calendar_is_joined_without_broadcast(spark, monkeypatch):
