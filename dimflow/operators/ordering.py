@@ -18,7 +18,42 @@ from pyspark.sql.types import MapType
 
 from dimflow.session import ensure_checkpoint_dir
 
-def number_rows(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
+# monotonically_increasing_id keeps the partition index above bit 33 and the
+# record number inside the partition in the low 33 bits.
+_RECORD_BITS = 33
+
+
+def _number_unique_rows(df: DataFrame, order: Sequence[Column], position: str) -> DataFrame:
+    """``number_rows`` for rows known to be distinct (a grouped report):
+    no copies to collapse, so a row's place in its partition is its record
+    number there."""
+    spark = df.sparkSession
+    tie_break = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    ordered = df.orderBy(*order, tie_break).checkpoint(eager=True)
+    marked = ordered.select(
+        "*",
+        F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__row_id"),
+    )
+    counts = sorted(
+        (r["__part"], r["n"])
+        for r in marked.groupBy("__part").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "__part int, __offset long")
+    in_partition = F.col("__row_id") - F.shiftleft(F.col("__part").cast("long"), _RECORD_BITS)
+    return marked.join(F.broadcast(offset_df), "__part").select(
+        (F.col("__offset") + in_partition + 1).alias(position),
+        *[F.col(f"`{c}`") for c in df.columns],
+    )
+
+
+def number_rows(
+    df: DataFrame, order: Sequence[Column], position: str = "position", rows_unique: bool = False
+) -> DataFrame:
     """Sort ``df`` by ``order`` and add a 1-based ``position`` column.
 
     The order should be total (or tied rows identical) for positions to be
@@ -27,9 +62,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "positio
     holding a large share of the rows never lands in one partition; a hash
     of each row breaks the remaining ties, so the range partitioning can
     split rows that share a sort key.  Each copy then gets its own position.
+    ``rows_unique`` skips the collapse for rows known to be distinct.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    if rows_unique:
+        return _number_unique_rows(df, order, position)
     cols = [F.col(f"`{c}`") for c in df.columns]
     groupable = not any(isinstance(f.dataType, MapType) for f in df.schema.fields)
     if groupable:

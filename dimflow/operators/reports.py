@@ -65,7 +65,10 @@ def rank_by_count(report: DataFrame) -> DataFrame:
         F.col("CustomerID").asc_nulls_last(),
         F.col("OrderMonth").asc_nulls_last(),
     ]
-    return number_rows(report, order).select("position", "CustomerID", "OrderMonth", "ProductCount")
+    # One row per (CustomerID, OrderMonth): the rows are distinct.
+    return number_rows(report, order, rows_unique=True).select(
+        "position", "CustomerID", "OrderMonth", "ProductCount"
+    )
 
 
 def busiest_customer_months(report: DataFrame, k: int = 10) -> DataFrame:

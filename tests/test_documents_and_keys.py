@@ -183,3 +183,13 @@ def test_number_rows_spreads_a_large_group_of_copies(spark):
     want = [(i + 1, s, t) for i, (s, t) in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))]
     assert got == want
     assert "Window" in plan_text(numbered) and "SinglePartition" not in plan_text(numbered)
+
+
+def test_number_rows_fast_path_for_distinct_rows(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.randint(0, 9), i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "score int, id int").repartition(5)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    fast = sorted((r.position, r.score, r.id) for r in number_rows(df, order, rows_unique=True).collect())
+    general = sorted((r.position, r.score, r.id) for r in number_rows(df, order).collect())
+    assert fast == general == [(i + 1, s, k) for i, (s, k) in enumerate(sorted(rows, key=lambda t: (-t[0], t[1])))]
