@@ -158,3 +158,18 @@ def test_two_sided_salting_equals_the_plain_join(spark):
             salted = skew_safe_join(fact, side.withColumnRenamed("k", "sk"), "k", "sk", max_broadcast_rows=1,
                                     rows_per_task=3, how=how, null_safe=null_safe).select("k", "a", "b")
             assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0, (how, null_safe)
+
+
+def test_command_line_never_replaces_existing_output(spark, sf001, tmp_path):
+    import pytest as _pytest
+
+    from dimflow.__main__ import main
+
+    out = tmp_path / "existing"
+    out.mkdir()
+    (out / "keep.txt").write_text("not ours")
+    with _pytest.raises(Exception):
+        main(["order-totals", sf001, "--out", str(out)])
+    assert (out / "keep.txt").read_text() == "not ours"
+    with _pytest.raises(SystemExit):
+        main(["no-such-job", sf001])
