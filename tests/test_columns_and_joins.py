@@ -161,15 +161,13 @@ def test_two_sided_salting_equals_the_plain_join(spark):
 
 
 def test_command_line_never_replaces_existing_output(spark, sf001, tmp_path):
-    import pytest as _pytest
-
     from dimflow.__main__ import main
 
     out = tmp_path / "existing"
     out.mkdir()
     (out / "keep.txt").write_text("not ours")
-    with _pytest.raises(Exception):
+    with pytest.raises(Exception):
         main(["order-totals", sf001, "--out", str(out)])
     assert (out / "keep.txt").read_text() == "not ours"
-    with _pytest.raises(SystemExit):
+    with pytest.raises(SystemExit):
         main(["no-such-job", sf001])
