@@ -127,17 +127,22 @@ def pack(lengths: np.ndarray, window: int) -> np.ndarray:
         waiting.setdefault(int(tails[d]), []).append(d)
     fills = exact_fills(np.array(sorted(waiting), int), window)
     x = repeat_counts(fills, histogram)
-    for k in np.argsort(-x, kind="stable"):
-        fill = [int(n) for n in fills[k] if n]
-        for _ in range(max(1, round(x[k]))):
-            if any(len(waiting[n]) < fill.count(n) for n in fill):
-                break
-            offset = 0
-            for n in fill:
-                d = waiting[n].pop()
-                pieces.append((d, lengths[d] - n, n, sequence, offset))
-                offset += n
-            sequence += 1
+    unused = histogram.copy()
+    unused[0] = 1  # a set of two has no third length
+    order = np.argsort(-x, kind="stable")
+    for chunk in np.split(order, range(1000, len(order), 1000)):
+        for k in chunk[np.all(unused[fills[chunk]] > 0, axis=1)]:
+            fill = [int(n) for n in fills[k] if n]
+            for _ in range(max(1, round(x[k]))):
+                if any(len(waiting[n]) < fill.count(n) for n in fill):
+                    break
+                offset = 0
+                for n in fill:
+                    d = waiting[n].pop()
+                    unused[n] -= 1
+                    pieces.append((d, lengths[d] - n, n, sequence, offset))
+                    offset += n
+                sequence += 1
     left = [(d, n) for n in sorted(waiting, reverse=True) for d in waiting[n]]
     rest = sum(n for _, n in left)
     room, offset = 0, 0
