@@ -1,7 +1,7 @@
 """Run a batch job over a folder of raw sources from the command line.
 
     python -m dimflow <job> <source_dir> [--out PATH] [--format parquet]
-                      [--master local[*]]
+                      [--master MASTER]
 
 Without ``--out`` the first rows are shown; with it the whole result is
 written to ``PATH``, which must not exist yet (nothing is ever replaced).
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", help="folder holding <source>.parquet datasets")
     parser.add_argument("--out", help="write the whole result here instead of showing it")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one spark-submit was given, else local")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     result = JOBS[args.job](spark, args.source_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal integer, nothing else.
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Only decimal digits: how a stored address key must look to match a fact.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def lenient_bigint(text: Column) -> Column:

@@ -16,11 +16,10 @@ A missing field reads as NULL: it fails ``$eq``, the ordering operators
 and ``$in``, and passes ``$ne`` and ``$nin``; equality with ``None``
 matches exactly the missing or NULL fields.  Any other operator raises.
 
-Scalar fields become plain SQL predicates (``$ne`` and ``$nin`` with an
-explicit ``IS NULL`` branch), so Parquet scans receive them as pushed
-filters.  A predicate may be NULL where a field is missing; a filter treats
-that as false, and no condition is ever negated as a whole, so the result is
-that of two-valued logic.
+Scalar fields become plain SQL predicates, so Parquet scans receive them as
+pushed filters.  Only orderings may be NULL where a field is missing; a filter
+treats that as false, and they are never negated, so the result is that of
+two-valued logic.
 """
 
 from __future__ import annotations
@@ -56,6 +55,21 @@ def _any_element(values: Column, predicate) -> Column:
     return F.coalesce(F.exists(values, lambda x: F.coalesce(predicate(x), F.lit(False))), F.lit(False))
 
 
+def _equals_any(col: Column, values: list[Any], is_list: bool) -> Column:
+    """True when the field equals one of ``values``; never NULL.
+
+    ``None`` stands for a missing field, and a list field also equals what any of its
+    elements does.
+    """
+    known = [v for v in values if v is not None]
+    missing = len(known) < len(values)
+    if is_list:
+        hit = _any_element(col, lambda x: x.isin(known)) if known else F.lit(False)
+        return hit | col.isNull() | F.coalesce(F.exists(col, lambda x: x.isNull()), F.lit(False)) if missing else hit
+    hit = col.isNotNull() & col.isin(known) if known else F.lit(False)
+    return hit | col.isNull() if missing else hit
+
+
 def _field_condition(schema: StructType, path: str, spec: Any) -> Column:
     col = _path_column(path)
     is_list = isinstance(_path_type(schema, path), ArrayType)
@@ -67,24 +81,11 @@ def _field_condition(schema: StructType, path: str, spec: Any) -> Column:
         if op in ("$in", "$nin"):
             if not isinstance(value, (list, tuple, set)):
                 raise ValueError(f"{op} on {path!r} needs a list")
-            values = list(value)
-            if is_list:
-                hit = _any_element(col, lambda x, vs=values: x.isin(vs))
-                parts.append(hit if op == "$in" else ~hit)
-            elif op == "$in":
-                parts.append(col.isin(values))
-            else:
-                parts.append(col.isNull() | ~col.isin(values))
+            hit = _equals_any(col, list(value), is_list)
+            parts.append(hit if op == "$in" else ~hit)
         elif op in ("$eq", "$ne"):
-            if is_list:
-                hit = _any_element(col, lambda x, v=value: x == F.lit(v))
-                parts.append(hit if op == "$eq" else ~hit)
-            elif value is None:
-                parts.append(col.isNull() if op == "$eq" else col.isNotNull())
-            elif op == "$eq":
-                parts.append(col == F.lit(value))
-            else:
-                parts.append(col.isNull() | (col != F.lit(value)))
+            hit = _equals_any(col, [value], is_list)
+            parts.append(hit if op == "$eq" else ~hit)
         else:
             if is_list:
                 compare = {
@@ -154,7 +155,12 @@ def project(df: DataFrame, projection: Mapping[str, Any] | None) -> DataFrame:
     if excludes:
         for name in excludes:
             _path_type(df.schema, name)
-        return df.select(*[_path_column(c) for c in df.columns if c not in excludes])
+        kept = df.select(*[_path_column(c) for c in df.columns if c not in excludes])
+        for name in excludes:
+            column, _, inner = name.partition(".")
+            if inner and column not in excludes:
+                kept = kept.withColumn(column, _path_column(column).dropFields(inner))
+        return kept
     cols = []
     for path, how in includes.items():
         _path_type(df.schema, path)

@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-# Dimensions up to this many rows are broadcast to every task, so the fact
-# side of a lookup is never shuffled.  Larger ones take a shuffle join, which
-# adaptive execution may still turn into a broadcast from runtime sizes, and
-# whose skewed partitions (a hot customer) it splits.
+# A dimension is broadcast to every task, so that the fact side of a lookup is
+# never shuffled, if it has at most this many rows and bytes.  Larger ones take a
+# shuffle join, whose skewed partitions (a hot customer) adaptive execution splits.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+
+
+def measured_size(df: DataFrame) -> DataFrame:
+    """One row with the ``rows`` and ``bytes`` of a frame.
+
+    Each task sums its own part, so one row a task is shuffled.  Text and nested
+    values count with the length of their text, others with eight bytes.
+    """
+    size = F.lit(0)
+    for field in df.schema.fields:
+        column = F.col(_quoted(field.name))
+        fixed = isinstance(field.dataType, (NumericType, BooleanType, DatetimeType))
+        size = size + (F.lit(8) if fixed else F.coalesce(F.octet_length(column.cast("string")), F.lit(0)) + 8)
+    return df.select(size.alias("size")).agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"))
 
 
 def provably_small(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+    """True when ``df`` has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the frame turns out to be large.  ``max_rows=None`` or ``0`` never
-    proves anything.
+    ``max_rows=None`` or ``0`` never proves anything.
     """
-    if not max_rows:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    return provably_small_all({"": df}, max_rows)[""]
 
 
 def provably_small_all(
@@ -32,22 +44,13 @@ def provably_small_all(
     """``provably_small`` for several frames in one Spark job.
 
     ``max_rows`` is one bound for all frames or a bound per frame name.
-    Each frame contributes at most ``bound + 1`` marker rows to a union
-    whose counts per frame decide; one job replaces one per frame.
     """
     bounds = max_rows if isinstance(max_rows, dict) else {name: max_rows for name in frames}
-    checked = {name: df for name, df in frames.items() if bounds.get(name)}
+    sizes = [measured_size(df).withColumn("frame", F.lit(name)) for name, df in frames.items() if bounds.get(name)]
     result = {name: False for name in frames}
-    if not checked:
-        return result
-    probes = [
-        df.limit(bounds[name] + 1).select(F.lit(name).alias("__frame")) for name, df in checked.items()
-    ]
-    union = probes[0]
-    for probe in probes[1:]:
-        union = union.unionByName(probe)
-    counts = {r["__frame"]: r["n"] for r in union.groupBy("__frame").agg(F.count(F.lit(1)).alias("n")).collect()}
-    result.update({name: counts.get(name, 0) <= bounds[name] for name in checked})
+    if sizes:
+        for row in reduce(DataFrame.unionByName, sizes).collect():  # one row for each frame
+            result[row["frame"]] = row["rows"] <= bounds[row["frame"]] and row["bytes"] <= MAX_BROADCAST_BYTES
     return result
 
 
@@ -67,33 +70,29 @@ def _quoted(name: str) -> str:
 # A key holding at least this many fact rows is hot: its rows are spread
 # over several shuffle partitions instead of one.
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# At most this many keys are treated as hot (the list reaches the driver).
-DEFAULT_MAX_HOT_KEYS = 256
 
 
 def hot_keys(
     fact: DataFrame,
     key: str,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
     null_safe: bool = False,
     buckets_column: str = "__buckets",
 ) -> DataFrame:
-    """The hottest join keys of a frame with the salt buckets each needs.
+    """The hot join keys of a frame with the salt buckets each needs.
 
     One aggregation over the key column (combined per task before its
     shuffle) finds keys holding at least ``rows_per_task`` rows; each gets
-    ``ceil(rows / rows_per_task)`` buckets.  At most ``max_keys`` keys are
-    returned, so the result is a small literal table.  With ``null_safe``
-    the NULL key counts too (for joins where NULL keys match each other).
+    ``ceil(rows / rows_per_task)`` buckets.  A hot key fills a task at least,
+    so there are fewer of them than the join has tasks, and the result is a
+    small literal table.  With ``null_safe`` the NULL key counts too (for
+    joins where NULL keys match each other).
     """
     keyed = fact if null_safe else fact.where(F.col(_quoted(key)).isNotNull())
     counts = (
         keyed.groupBy(F.col(_quoted(key)).alias("__hot_key"))
         .agg(F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__rows") >= rows_per_task)
-        .orderBy(F.desc("__rows"))
-        .limit(max_keys)
         .collect()
     )
     spark = fact.sparkSession
@@ -269,18 +268,22 @@ def self_join(
     left_columns: dict[str, str],
     right_columns: dict[str, str],
     key_alias: str | None = None,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Inner join of ``df`` with itself on ``key`` under aliases ``a`` and ``b``.
+    """Inner join of ``df`` with itself on ``key``, hot keys split as in other joins.
 
     Every ordered pair of rows with equal non-NULL keys is returned, a row
     paired with itself included.  ``left_columns`` and ``right_columns`` map
     source columns of each alias to output names.
     """
-    a, b = df.alias("a"), df.alias("b")
-    cols = [F.col(f"a.{_quoted(key)}").alias(key_alias or key)]
-    cols += [F.col(f"a.{_quoted(c)}").alias(n) for c, n in left_columns.items()]
-    cols += [F.col(f"b.{_quoted(c)}").alias(n) for c, n in right_columns.items()]
-    return a.join(b, F.col(f"a.{_quoted(key)}") == F.col(f"b.{_quoted(key)}"), "inner").select(*cols)
+    key_column = F.col(_quoted(key))
+    rows = df.where(key_column.isNotNull())
+    left = rows.select(key_column.alias("__left_key"), *[F.col(_quoted(c)).alias(n) for c, n in left_columns.items()])
+    right = rows.select(key_column.alias("__right_key"), *[F.col(_quoted(c)).alias(n) for c, n in right_columns.items()])
+    joined = skew_safe_join(left, right, "__left_key", "__right_key", max_broadcast_rows, rows_per_task)
+    names = [_quoted(n) for n in [*left_columns.values(), *right_columns.values()]]
+    return joined.select(F.col("__left_key").alias(key_alias or key), *names)
 
 
 def lookup_join(

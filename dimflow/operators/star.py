@@ -237,8 +237,8 @@ def _hot_line_keys(
     joins are not computed twice.  A stream cannot be counted ahead, so for
     streaming lines the keys are counted on ``key_sample`` instead: a batch
     frame with the same key columns, such as the rows already stored from
-    the stream.  Adaptive execution does not run inside streaming
-    micro-batches, so this is what splits a hot customer there.
+    the stream.  Adaptive execution splits skewed partitions of stateless
+    streams too, but not a partition that a join key alone fills on both sides.
     """
     if lines.isStreaming:
         if key_sample is None:

@@ -9,7 +9,7 @@ from dimflow.functions.collation import collated_groups
 from dimflow.operators import documents
 from dimflow.operators.keys import split_by_key
 from dimflow.sources.tables import CUSTOMER_DOCS, read_source
-from dimflow.warehouse.catalog import ensure_database, save_table
+from dimflow.warehouse.catalog import ensure_database, new_run_database, save_table
 
 
 def customer_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,13 +66,17 @@ def last_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_customer_dimension_with_quarantine(
     spark: SparkSession,
     source_dir: str,
-    database: str = "sales_dw",
+    database: str | None = None,
     dimension_table: str = "dim_customer",
     quarantine_table: str = "dim_customer_quarantine",
     location: str | None = None,
 ) -> DataFrame:
     """Store documents with a single non-NULL ``CustomerID`` as the customer
-    dimension and the others apart; returns the stored quarantine."""
+    dimension and the others apart; returns the stored quarantine.
+
+    Without a ``database`` name each run stores into a new one, so earlier results
+    stay readable."""
+    database = database or new_run_database(spark, "sales_dw")
     passing, failing = split_by_key(customer_documents(spark, source_dir), "CustomerID")
     ensure_database(spark, database, location=location)
     save_table(passing, database, dimension_table)

@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow.operators.reports import customer_month_report
 from dimflow.operators.star import Dimensions
 from dimflow.streaming.orders import (
+    RECORD_HINTS,
     append_to_table,
     bronze_orders,
+    declared_order_schema,
     drain,
     silver_orders,
     table_stream,
     tracked_schema,
+    unreadable_landings,
 )
-from dimflow.warehouse.catalog import qualified
+from dimflow.warehouse.catalog import create_table_as_select_if_absent, qualified
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,7 @@ class StreamLayout:
     checkpoint_root: str
     bronze_table: str = "orders_bronze"
     silver_table: str = "fact_orders_silver"
+    quarantine_table: str = "orders_unreadable"
 
     @property
     def bronze(self) -> str:
@@ -46,6 +50,10 @@ class StreamLayout:
     def silver(self) -> str:
         return qualified(self.database, self.silver_table)
 
+    @property
+    def quarantine(self) -> str:
+        return qualified(self.database, self.quarantine_table)
+
     def checkpoint(self, stage: str) -> str:
         return f"{self.checkpoint_root.rstrip('/')}/{stage}"
 
@@ -55,14 +63,18 @@ class StreamLayout:
 
 
 def run_bronze(spark: SparkSession, layout: StreamLayout) -> str:
-    """Drain landed files into the bronze table.
+    """Drain landed files into the bronze table, and list unreadable ones apart.
 
-    A first start before any file has landed does nothing: there is no
-    schema to track yet.
+    A first start before any file has landed creates an empty table of the
+    declared record schema; there is no schema to track yet.
     """
-    schema = tracked_schema(spark, layout.landing, layout.schema_location)
+    schema = tracked_schema(spark, layout.landing, layout.schema_location, RECORD_HINTS)
     if schema is None:
+        empty = spark.createDataFrame([], declared_order_schema().add("receipt_time", "timestamp").add("source_file", "string"))
+        create_table_as_select_if_absent(spark, layout.database, layout.bronze_table, empty)
         return layout.bronze
+    unreadable = unreadable_landings(spark, layout.landing, schema)
+    drain(append_to_table(unreadable, layout.quarantine, layout.checkpoint("quarantine")))
     drain(append_to_table(bronze_orders(spark, layout.landing, schema), layout.bronze, layout.checkpoint("bronze")))
     return layout.bronze
 

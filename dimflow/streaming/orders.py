@@ -26,9 +26,10 @@ until a refresh adds the fields seen since.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -55,6 +56,9 @@ ORDER_HINTS = (
     "ModifiedDate TIMESTAMP"
 )
 
+# The same with the free-text comment, which only later files carry.
+RECORD_HINTS = ORDER_HINTS + ", Comment STRING"
+
 # Field order of a landed order record; fields outside it follow.
 ORDER_RECORD_COLUMNS = [
     "SalesOrderDetailID", "SalesOrderID", "RevisionNumber", "OrderDate", "DueDate", "ShipDate",
@@ -69,10 +73,15 @@ RAW_VIEW = "orders_raw_tempview"
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
+def decoded_path(path: Column) -> Column:
+    """A scanned file's path as the file system names it; scans give it URL-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def declared_order_schema() -> StructType:
     """The full order record schema, declared rather than inferred: the
     hinted fields plus the free-text ``Comment``."""
-    return record_order(parse_hints(ORDER_HINTS + ", Comment STRING"))
+    return record_order(parse_hints(RECORD_HINTS))
 
 
 def record_order(schema: StructType) -> StructType:
@@ -182,7 +191,7 @@ def read_landed_orders(
     if lineage:
         cols += [
             F.current_timestamp().alias("receipt_time"),
-            F.col("_metadata.file_path").alias("source_file"),
+            decoded_path(F.col("_metadata.file_path")).alias("source_file"),
         ]
     typed = records.select(*cols)
     if view_name:
@@ -190,9 +199,24 @@ def read_landed_orders(
     return typed
 
 
+def has_fields(schema: StructType) -> Column:
+    """Whether a row holds any value of a record; what can't be parsed has none."""
+    return reduce(Column.__or__, [F.col("`" + f.name.replace("`", "``") + "`").isNotNull() for f in schema.fields])
+
+
 def bronze_orders(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
     """Raw order records plus receipt time and source file."""
-    return read_landed_orders(spark, landing, schema, view_name="orders_bronze_tempview", lineage=True)
+    rows = read_landed_orders(spark, landing, schema, view_name="orders_bronze_tempview", lineage=True)
+    return rows.where(has_fields(schema))
+
+
+def unreadable_landings(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
+    """A stream of landed files with content that can't be parsed, and when it was met.
+
+    A truncated file gives no records, so it has to land again, under a new name.
+    """
+    rows = read_landed_orders(spark, landing, schema, view_name=None, lineage=True)
+    return rows.where(~has_fields(schema)).select("source_file", "receipt_time")
 
 
 def silver_orders(
@@ -279,7 +303,7 @@ def landing_manifest(spark: SparkSession, landing: str, landing_root: str) -> Da
         .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
         .json(landing)
-        .groupBy(F.col("_metadata.file_path").alias("path"))
+        .groupBy(decoded_path(F.col("_metadata.file_path")).alias("path"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
     return listing.join(records, "path", "left").select(
