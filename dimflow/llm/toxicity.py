@@ -196,9 +196,11 @@ def fit_toxicity(
     aside = np.arange(len(y)) % 4 == 3
     model = fit(texts[~aside], y[~aside], sample["weight"].to_numpy(float)[~aside])
     known = sample.dropna(subset="lang")
-    counts = [c > 0 for c in language.term_counts(known["text"].tolist())]
-    if counts:
-        idf = np.log((1 + len(counts)) / (1 + np.sum(counts, 0))) + 1
+    if len(known):
+        seen = np.zeros(language.BUCKETS)
+        for counts in language.term_counts(known["text"].tolist()):
+            seen += counts > 0
+        idf = np.log((1 + len(known)) / (1 + seen)) + 1
         model.languages = language.fit(known["text"].tolist(), known["lang"].tolist(), idf, epochs=1)
     calibrate(model, texts[aside], y[aside])
     return model
