@@ -12,11 +12,14 @@ no sequence spans two tasks.
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -27,6 +30,9 @@ from dimflow.llm.word_cache import WordCache
 BLOCK_TOKENS = 1 << 22
 SLAB_CHARACTERS = 1 << 20
 UNUSUAL = re.compile("[\x01\x1c-\x1f]").search
+# Letters, digits and signs that composing leaves alone and that have one lower-case letter each
+LATIN = re.compile("[!-~\xa1-\u012f\u0131-\u017f]*").fullmatch
+VISIBLE = re.compile("[!-~]+").fullmatch
 FILLS = 12  # updates of the least-squares solution
 
 
@@ -34,7 +40,9 @@ class WordTokens:
     """Ids of texts as little-endian 32-bit numbers.
 
     The tokenizer never joins across white space, so each distinct word is encoded
-    once.  New words are encoded many at a time, parted by a control character that
+    once.  Where its definition cuts words by a pattern, the parts of new words in Latin
+    letters are looked up too: the same letters come with many signs around them.
+    New parts are encoded many at a time, parted by a control character that
     stands for itself.  Texts that hold it, or one of the control characters that only
     Python takes for white space, are encoded whole.
     """
@@ -46,7 +54,9 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.part = self.whole(self.PART)
-        self.cache = WordCache(self._encode)
+        self.pattern, self.lower = cutting_rule(definition)
+        self.parts = WordCache(self._encode_parts)
+        self.cache = WordCache(self._encode_words if self.pattern and len(self.part) == 1 else self._encode)
 
     @classmethod
     def of(cls, definition: str) -> WordTokens:
@@ -56,27 +66,65 @@ class WordTokens:
         return cls._loaded[1]
 
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        latin = [w for w in words if LATIN(w)]
+        text = self._joined(latin)
+        parts = self.pattern.findall(text.lower() if self.lower else text)
+        found = dict(zip(latin, self._divided(self.parts.ids([parts])[0]), strict=True)) if latin else {}
+        others = [w for w in words if w not in found]
+        found.update(zip(others, self._encode(others), strict=True))
+        return [found[w] for w in words]
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of matches of the pattern; the model reads visible ASCII signs as they are."""
+        model = self.tokenizer.model.tokenize
+        found = {p: array("I", [t.id for t in model(p)]).tobytes() for p in parts if VISIBLE(p)}
+        others = [p for p in parts if p not in found and p != self.PART]
+        found.update(zip(others, self._encode(others), strict=True))
+        found[self.PART] = self.part.tobytes()
+        return [found[p] for p in parts]
+
+    def _joined(self, words: list[str]) -> str:
+        return f" {self.PART} ".join(words)
+
+    def _divided(self, data: bytes) -> list[bytes]:
+        """The ids of each of the words that were joined."""
+        ends = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == self.part[0])).tolist()
+        return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(data)], strict=True)]
 
     def _encode(self, words: list[str]) -> list[bytes]:
         if len(self.part) != 1:
             return [self.whole(w).tobytes() for w in words]
         found = []
         for first in range(0, len(words), 1000):
-            ids = self.whole(f" {self.PART} ".join(words[first : first + 1000]))
-            ends = [*np.flatnonzero(ids == self.part[0]).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for end in ends:
-                found.append(data[4 * start : 4 * end])
-                start = end + 1
+            found += self._divided(self.whole(self._joined(words[first : first + 1000])).tobytes())
         return found
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         odd = [UNUSUAL(t) is not None for t in texts]
-        found = self.cache.ids([[] if o else t.split() for t, o in zip(texts, odd, strict=True)])
+        plain = [t.lower() if self.lower and t.isascii() else t for t in texts]
+        found = self.cache.ids([[] if o else t.split() for t, o in zip(plain, odd, strict=True)])
         return [self.whole(t).tobytes() if o else i for t, o, i in zip(texts, odd, found, strict=True)]
 
 
+def cutting_rule(definition: str) -> tuple[regex.Pattern | None, bool]:
+    """The pattern whose matches a tokenizer encodes one by one, and whether it ignores case.
+
+    There is no pattern if the tokenizer changes or cuts words in any other way.
+    """
+    rules = json.loads(definition)
+    cutter, normalizer = rules.get("pre_tokenizer") or {}, rules.get("normalizer") or {}
+    steps = cutter.get("pretokenizers", [])
+    changes = normalizer.get("normalizers", [])
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    plain = all(n == spaces or n["type"] in ("NFC", "Lowercase") for n in changes) and [s["type"] for s in steps] == ["Split", "ByteLevel"]
+    if not plain or not steps[0]["invert"] or "Regex" not in steps[0]["pattern"] or steps[1]["use_regex"] or steps[1]["add_prefix_space"]:
+        return None, False
+    return regex.compile(steps[0]["pattern"]["Regex"]), any(n["type"] == "Lowercase" for n in changes)
+
+
 def exact_fills(lengths: np.ndarray, window: int) -> np.ndarray:
     """All sets of two or three of the ``lengths`` that add up to ``window``; 0 stands for none."""
     present = np.zeros(window + 1, bool)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 
 
 class WordCache:
@@ -22,14 +22,8 @@ class WordCache:
         """Joined ids of the words of each text."""
         if len(self.known) > self.limit:
             self.known = {}
-        get = self.known.get
-        found = [list(map(get, words)) for words in texts]
-        new = list({w for words, ids in zip(texts, found, strict=True) if None in ids for w, i in zip(words, ids, strict=True) if i is None})
+        new = list(set().union(*texts).difference(self.known))
         if new:
             self.known.update(zip(new, self.encode(new), strict=True))
-            known = self.known
-            found = [
-                [known[w] if i is None else i for w, i in zip(words, ids, strict=True)] if None in ids else ids
-                for words, ids in zip(texts, found, strict=True)
-            ]
-        return [b"".join(ids) for ids in found]
+        get = self.known.__getitem__
+        return [b"".join(map(get, words)) for words in texts]
