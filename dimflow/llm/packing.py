@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from dimflow.llm.hashing import slabs
-from dimflow.llm.word_cache import WordCache
+from dimflow.llm.word_cache import CACHED_WORDS, WordCache
 
 BLOCK_TOKENS = 1 << 22
 SLAB_CHARACTERS = 1 << 20
@@ -56,7 +56,7 @@ class WordTokens:
         self.part = self.whole(self.PART)
         self.pattern, self.lower = cutting_rule(definition)
         self.parts = WordCache(self._encode_parts)
-        self.cache = WordCache(self._encode_words if self.pattern and len(self.part) == 1 else self._encode)
+        self.cache = WordCache(self._encode_words if self.pattern and len(self.part) == 1 else self._encode, 2 * CACHED_WORDS)
 
     @classmethod
     def of(cls, definition: str) -> WordTokens:
@@ -65,6 +65,10 @@ class WordTokens:
             cls._loaded = definition, cls(definition)
         return cls._loaded[1]
 
+    def forget(self) -> None:
+        """Free the words kept; a Python worker outlives its tasks."""
+        self.cache.known, self.parts.known = {}, {}
+
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
@@ -251,6 +255,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int, do
                 held += sum(map(len, ids)) // 4
                 if held >= BLOCK_TOKENS:
                     yield from packed()
+        encoder.forget()
         if tokens:
             yield from packed()
 

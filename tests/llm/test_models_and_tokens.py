@@ -47,6 +47,22 @@ def test_byte_tokens_equal_the_library(spark, odd_source):
     assert encoding.merge_alone(piece) == np.frombuffer(encoding.merge_together([piece], 512)[0], "<u4").tolist()
 
 
+def test_word_tokens_equal_the_tokenizer():
+    """Made-up words whose letters change length, compose or lie outside Latin."""
+    definition = queries.tokenizer_file("word_bpe_49k.json").decode()
+    texts = [
+        "", "it's IT'S ''s we'LL 12ab3 ' a_b__c", "\u0130stanbul \u017fs \u0149x \u00aa\u00b2 \u00b5M \u00d7\u00f7x \u0152uvre \u0132",
+        "e\u0301a J\u030c \u03a3\u0391\u03a3. x\u00adb\u00a0a\u2003b", "<|endoftext|> a\x01b c\x1cd", "\u65e5\u672c\u8a9e \u30c6\u30b9\u30c8, ok.",
+    ]
+    whole = Tokenizer.from_str(definition)
+    whole.encode_special_tokens = True
+    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    words = packing.WordTokens(definition)
+    assert words.ids(texts) == expected
+    words.forget()
+    assert words.ids(texts[::-1]) == expected[::-1]
+
+
 def test_packing_holds_every_token_once(spark, odd_source):
     tokenizer = Tokenizer.from_str(queries.tokenizer_file("word_bpe_49k.json").decode())
     tokenizer.encode_special_tokens = True
