@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from dimflow.plans import customers, dimensions, patients, sales
+from dimflow.plans import customer_history, customers, dimensions, patients, sales
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -30,6 +30,7 @@ CASES = [
     (customers.business_customers, customers.BUSINESS_CUSTOMERS_SQL),
     (customers.last_name_groups, customers.LAST_NAME_GROUPS_SQL),
     (customers.load_customer_dimension_with_quarantine, customers.CUSTOMER_KEY_QUARANTINE_SQL),
+    (customer_history.load_customer_history, customer_history.CUSTOMER_HISTORY_SQL),
     (patients.store_case_dimension, patients.CASE_DIMENSION_SQL),
     (patients.sample_dimension, patients.SAMPLE_DIMENSION_SQL),
     (patients.store_sample_dimension, patients.SAMPLE_DIMENSION_SQL),
