@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.llm.components import connected_components
+from dimflow.session import ensure_checkpoint_dir
+
 EDITS = 2
 SHORTEST = 12  # shorter lines (braces, list marks, headings) repeat by nature and stay
 FUZZY = 40  # shorter lines must be equal; a few edits could make another phrase of them
@@ -74,6 +77,18 @@ def edit_distances(left: Sequence[str], right: Sequence[str], limit: int) -> np.
     return result
 
 
+def pair_parities(texts: Sequence[str]) -> np.ndarray:
+    """64 bits for each text: is the number of its character pairs with that hash odd?
+
+    An edit removes or adds at most four pairs, so it flips at most four bits.
+    """
+    bits = np.zeros((len(texts), 64), np.uint8)
+    for row, text in zip(bits, texts, strict=True):
+        codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        row[:] = np.bincount((codes[:-1] * np.uint32(31) + codes[1:]) % np.uint32(64), minlength=64) & 1
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
 def _segments(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     """Start and size of segment ``i`` of a line; the last segments take what doesn't divide."""
     parts = edits + 1
@@ -93,7 +108,8 @@ def _probes(text: Column, length: Column, edits: int) -> list[Column]:
     """Substrings that could equal a segment of a line up to ``edits`` characters shorter.
 
     Edits before a segment move it by at most their number, and the edits after it
-    have to make up for the rest of the difference in length.
+    have to make up for the rest of the difference in length.  ``own`` marks the line's
+    own segments.
     """
     keys = []
     for shorter in range(edits + 1):
@@ -101,7 +117,8 @@ def _probes(text: Column, length: Column, edits: int) -> list[Column]:
         for i in range(edits + 1):
             start, size = _segments(other, i, edits)
             for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(other, F.lit(i), text.substr((start + 1 + move).cast("int"), size.cast("int"))))
+                key = F.xxhash64(other, F.lit(i), text.substr((start + 1 + move).cast("int"), size.cast("int")))
+                keys.append(F.struct(key.alias("key"), F.lit(shorter == move == 0).alias("own")))
     return keys
 
 
@@ -110,43 +127,97 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("content") >= SHORTEST).withColumn("id", F.xxhash64("content"))
 
 
-def distinct_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """One row for each distinct line of at least ``SHORTEST`` characters.
+def _candidates(texts: DataFrame, edits: int) -> DataFrame:
+    """``id, content, buckets`` of the lines that share a segment with another line.
 
-    ``id`` hashes the line, ``place`` is its first ``doc_id, line``, ``copies`` counts its
-    occurrences, and ``links`` the other lines within ``edits`` edits; ``earlier`` is the
-    first place of any of those, if it comes before.  Rows with a NULL id or text
-    have no lines.
+    A bucket is a segment with its place and line length.  Its head is the smallest id of
+    the lines that own the segment.  Each line meets only the head here, so the rows grow
+    with the lines however many share a segment.
     """
-    lines = _occurrences(docs)
-    places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("copies"))
-    texts = lines.where(F.length("content") >= FUZZY).groupBy("id").agg(F.first("content").alias("content"))
     length = F.length("content")
-    index = texts.select(F.col("id").alias("a"), F.explode(F.array(*_indexed(F.col("content"), length, edits))).alias("key"))
-    probes = texts.select(F.col("id").alias("b"), F.explode(F.array(*_probes(F.col("content"), length, edits))).alias("key"))
-    pairs = index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    index = texts.select("id", F.explode(F.array(*_indexed(F.col("content"), length, edits))).alias("key"))
+    heads = index.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("owners"))
+    probes = texts.select("id", F.inline(F.array(*_probes(F.col("content"), length, edits))))
+    met = probes.join(heads, "key").where("id <> head OR owners > 1")
+    ends = F.array(F.struct("id", "own"), F.struct(F.col("head").alias("id"), F.lit(True).alias("own")))
+    buckets = met.select("key", "head", F.inline(ends)).groupBy("id").agg(F.collect_set(F.struct("key", "own", "head")).alias("buckets"))
+    return texts.join(buckets, "id")
+
+
+def near_equal_classes(texts: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``node, component`` for each of the distinct lines ``id, content`` within ``edits`` edits of another.
+
+    Lines are in one class if a chain of such links joins them.  First each line is
+    compared with the heads of its buckets, which joins a family of like lines without
+    listing its pairs.  Then the lines of a bucket that are still in different classes
+    are compared with each other, so no link between classes is lost; the join itself
+    leaves out pairs whose character pairs differ more than the edits allow.
+    """
+    ensure_checkpoint_dir(texts.sparkSession)
+
+    @F.pandas_udf("long")
+    def parities(contents: pd.Series) -> pd.Series:
+        return pd.Series(pair_parities(contents.tolist()))
+
+    lines = _candidates(texts, edits).withColumn("parities", parities("content")).checkpoint()
 
     @F.pandas_udf("int")
     def distance(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series(edit_distances(x.tolist(), y.tolist(), edits).astype("int32"))
 
-    known = pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
-    near = known.where(distance("ta", "tb") <= edits).select("a", "b")
-    links = near.unionAll(near.select("b", "a")).toDF("id", "other")
-    others = places.select(F.col("id").alias("other"), F.col("place").alias("elsewhere"))
-    linked = links.join(others, "other").groupBy("id").agg(F.count("*").alias("links"), F.min("elsewhere").alias("elsewhere"))
-    earlier = F.when(F.col("elsewhere") < F.col("place"), F.col("elsewhere")).alias("earlier")
-    return places.join(linked, "id", "left").select("id", "place", "copies", F.coalesce("links", F.lit(0)).alias("links"), earlier)
+    def near(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        contents = lines.select("id", "content")
+        known = ordered.join(contents.toDF("a", "ta"), "a").join(contents.toDF("b", "tb"), "b")
+        return known.where(distance("ta", "tb") <= edits).select("a", "b")
+
+    entries = lines.select("id", "parities", F.inline("buckets"))
+    families = connected_components(near(entries.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))))
+    own, heads = families.toDF("id", "class"), families.toDF("head", "head_class")
+    entries = entries.join(own, "id", "left").join(heads, "head", "left").select(
+        "key", "id", "parities", (F.col("own") & (F.col("id") != F.col("head"))).alias("indexed"),
+        F.coalesce("class", "id").alias("class"), F.coalesce("head_class", "head").alias("main"),
+    )
+    indexed = entries.where("indexed").select("key", F.struct("id", "class", "parities").alias("x"), "main")
+    probing = entries.select(F.col("key").alias("probe"), F.struct("id", "class", "parities").alias("y"), F.col("main").alias("own_main"))
+    alike = F.expr(f"x.class <> y.class AND bit_count(x.parities ^ y.parities) <= {4 * edits}")
+
+    def strangers(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, (F.col("key") == F.col("probe")) & alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+    links = near(
+        strangers(indexed.where("x.class <> main"), probing).unionAll(
+            strangers(indexed.where("x.class = main"), probing.where("y.class <> own_main"))
+        )
+    )
+    return connected_components(families.toDF("a", "b").unionAll(links))
+
+
+def distinct_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """One row for each distinct line of at least ``SHORTEST`` characters.
+
+    ``id`` hashes the line, ``place`` is its first ``doc_id, line``, ``copies`` counts its
+    occurrences, and ``first`` is the first place of any line of its class: lines of at
+    least ``FUZZY`` characters that are joined by links of at most ``edits`` edits.  Rows
+    with a NULL id or text have no lines.
+    """
+    lines = _occurrences(docs)
+    places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("copies"))
+    texts = lines.where(F.length("content") >= FUZZY).groupBy("id").agg(F.first("content").alias("content"))
+    classes = near_equal_classes(texts, edits).toDF("id", "class")
+    firsts = classes.join(places, "id").groupBy("class").agg(F.min("place").alias("first"))
+    joined = places.join(classes.join(firsts, "class"), "id", "left")
+    return joined.select("id", "place", "copies", F.coalesce("first", "place").alias("first"))
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """The documents without lines that equal or nearly equal an earlier one.
+    """The documents with only the first line of each class of equal or nearly equal lines.
 
     Every row and column stays; a text that repeats in full becomes empty.
     """
-    repeated = distinct_lines(docs, edits).where("copies > 1 OR earlier IS NOT NULL")
+    repeated = distinct_lines(docs, edits).where("copies > 1 OR first <> place")
     lines = _occurrences(docs).select("id", F.struct("doc_id", "line").alias("here"))
-    removed = lines.join(repeated, "id").where("here <> place OR earlier IS NOT NULL")
+    removed = lines.join(repeated, "id").where("here <> first")
     removed = removed.groupBy(F.col("here.doc_id").alias("_doc_id")).agg(F.collect_set("here.line").alias("_removed"))
     parts = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_removed")

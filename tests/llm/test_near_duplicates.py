@@ -147,10 +147,13 @@ def test_banded_edit_distance(limit):
         pairs.append((a, "".join(b)))
     found = line_dedup.edit_distances([a for a, _ in pairs], [b for _, b in pairs], limit)
     assert found.tolist() == [min(edit_distance(a, b), limit + 1) for a, b in pairs]
+    left, right = (line_dedup.pair_parities(side).view(np.uint64) for side in zip(*pairs, strict=True))
+    assert all(n <= 4 * edit_distance(a, b) for n, (a, b) in zip(np.bitwise_count(left ^ right), pairs, strict=True))
 
 
-def test_near_equal_lines_match_brute_force(spark):
-    rng = random.Random(3)
+@pytest.mark.parametrize("seed", [3, 4])
+def test_near_equal_lines_match_brute_force(spark, seed):
+    rng = random.Random(seed)
     lines = ["".join(rng.choices("abcd é", k=rng.randint(38, 60))) for _ in range(25)] + ["", "}", "short line here", "a" * 45, "a" * 46]
     for _ in range(60):
         line = list(rng.choice(lines))
@@ -164,22 +167,39 @@ def test_near_equal_lines_match_brute_force(spark):
         for n, line in enumerate((text or "").split("\n")):
             if len(line) >= line_dedup.SHORTEST:
                 places.setdefault(line, []).append((i, n))
-    expected, kept = {}, {}
-    for line, own in places.items():
-        near = [x for x in places if x != line and min(len(x), len(line)) >= line_dedup.FUZZY and edit_distance(x, line) <= 2]
-        before = min((places[x][0] for x in near), default=None)
-        earlier = before if before and before < own[0] else None
-        expected[own[0]] = (len(own), len(near), earlier)
-        kept[line] = None if earlier else own[0]
+    first = {line: own[0] for line, own in places.items()}
+    long = [x for x in places if len(x) >= line_dedup.FUZZY]
+    links = [(x, y) for x in long for y in long if edit_distance(x, y) <= 2]
+    for _ in long:
+        for x, y in links:
+            first[x] = min(first[x], first[y])
     found = line_dedup.distinct_lines(table(spark, docs)).collect()
-    assert {tuple(r["place"]): (r["copies"], r["links"], r["earlier"] and tuple(r["earlier"])) for r in found} == expected
+    expected = {own[0]: (len(own), first[line]) for line, own in places.items()}
+    assert {tuple(r["place"]): (r["copies"], tuple(r["first"])) for r in found} == expected
     cleaned = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table(spark, docs)).collect()}
     for i, text in docs[:-1]:
-        left = [x for n, x in enumerate((text or "").split("\n")) if len(x) < line_dedup.SHORTEST or kept[x] == (i, n)]
+        left = [x for n, x in enumerate((text or "").split("\n")) if len(x) < line_dedup.SHORTEST or first[x] == (i, n)]
         assert cleaned[i] == (None if text is None else "\n".join(left))
     assert cleaned[None] == lines[0]
 
 
+def test_crowded_segments_keep_every_link(spark):
+    """Two families share a segment with each other and with lines near to one member only."""
+    rng = random.Random(1)
+    shared = "a segment in all of them "
+    bases = [shared + "".join(rng.choices("abcdefgh", k=50)) for _ in range(2)]
+    lines = {base[:at] + x + base[at + 1 :] for base in bases for at in range(30, 75, 4) for x in "xyz"}
+    lines |= {line[:-2] + "??" for line in sorted(lines)[::9]} | {shared + "".join(rng.choices("abcdefgh", k=50)) for _ in range(9)}
+    lines = sorted(lines)
+    group = {x: x for x in lines}
+    links = [(x, y) for x in lines for y in lines if edit_distance(x, y) <= 2]
+    for _ in range(9):
+        for x, y in links:
+            group[x] = min(group[x], group[y])
+    found = line_dedup.distinct_lines(table(spark, list(enumerate(lines)))).collect()
+    assert {lines[r["place"]["doc_id"]]: lines[r["first"]["doc_id"]] for r in found} == group
+
+
 def test_fingerprints_of_edited_copies(spark, tmp_path):
     rows = made_up_docs(8, 60)
     found = {r["doc_id"]: r for r in queries.edited_fingerprints(spark, stored(table(spark, rows), tmp_path)).collect()}
