@@ -123,8 +123,13 @@ def _probes(text: Column, length: Column, edits: int) -> list[Column]:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    return lines.where(F.length("content") >= SHORTEST).withColumn("id", F.xxhash64("content"))
+    """``here, content, id`` of every line; ``here.version`` tells the texts of one ``doc_id`` apart."""
+    lines = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("line", "content")
+    )
+    return lines.where(F.length("content") >= SHORTEST).select(
+        F.struct("doc_id", "line", "version").alias("here"), "content", F.xxhash64("content").alias("id")
+    )
 
 
 def _candidates(texts: DataFrame, edits: int) -> DataFrame:
@@ -193,6 +198,17 @@ def near_equal_classes(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     return connected_components(families.toDF("a", "b").unionAll(links))
 
 
+def _placed_lines(docs: DataFrame, edits: int) -> DataFrame:
+    """:func:`distinct_lines` with the ``version`` of the text in each place."""
+    lines = _occurrences(docs)
+    places = lines.groupBy("id").agg(F.min("here").alias("place"), F.count("*").alias("copies"))
+    texts = lines.where(F.length("content") >= FUZZY).groupBy("id").agg(F.first("content").alias("content"))
+    classes = near_equal_classes(texts, edits).toDF("id", "class")
+    firsts = classes.join(places, "id").groupBy("class").agg(F.min("place").alias("first"))
+    joined = places.join(classes.join(firsts, "class"), "id", "left")
+    return joined.select("id", "place", "copies", F.coalesce("first", "place").alias("first"))
+
+
 def distinct_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """One row for each distinct line of at least ``SHORTEST`` characters.
 
@@ -201,26 +217,24 @@ def distinct_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     least ``FUZZY`` characters that are joined by links of at most ``edits`` edits.  Rows
     with a NULL id or text have no lines.
     """
-    lines = _occurrences(docs)
-    places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("copies"))
-    texts = lines.where(F.length("content") >= FUZZY).groupBy("id").agg(F.first("content").alias("content"))
-    classes = near_equal_classes(texts, edits).toDF("id", "class")
-    firsts = classes.join(places, "id").groupBy("class").agg(F.min("place").alias("first"))
-    joined = places.join(classes.join(firsts, "class"), "id", "left")
-    return joined.select("id", "place", "copies", F.coalesce("first", "place").alias("first"))
+    place, first = (F.struct(f"{x}.doc_id", f"{x}.line").alias(x) for x in ("place", "first"))
+    return _placed_lines(docs, edits).select("id", place, "copies", first)
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """The documents with only the first line of each class of equal or nearly equal lines.
 
-    Every row and column stays; a text that repeats in full becomes empty.
+    Every row and column stays; a text that repeats in full becomes empty.  Rows that
+    repeat both id and text are one document, and texts that share an id stay apart.
     """
-    repeated = distinct_lines(docs, edits).where("copies > 1 OR first <> place")
-    lines = _occurrences(docs).select("id", F.struct("doc_id", "line").alias("here"))
-    removed = lines.join(repeated, "id").where("here <> first")
-    removed = removed.groupBy(F.col("here.doc_id").alias("_doc_id")).agg(F.collect_set("here.line").alias("_removed"))
+    repeated = _placed_lines(docs, edits).where("copies > 1 OR first <> place")
+    removed = _occurrences(docs).select("id", "here").join(repeated, "id").where("here <> first")
+    removed = removed.groupBy(F.col("here.doc_id").alias("_doc_id"), F.col("here.version").alias("_version")).agg(
+        F.collect_set("here.line").alias("_removed")
+    )
     parts = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_removed")
     text = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
-    joined = docs.join(removed, docs["doc_id"] == removed["_doc_id"], "left")
-    return joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text)).drop("_doc_id", "_removed")
+    same = (docs["doc_id"] == removed["_doc_id"]) & (F.xxhash64("text") == removed["_version"])
+    cleaned = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text)
+    return docs.join(removed, same, "left").withColumn("text", cleaned).drop("_doc_id", "_version", "_removed")

@@ -52,7 +52,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document, and what is left without passages of 20 words seen earlier."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    spans = substring_dedup.repeated_spans(docs, 20).toDF("span_id", "spans")
+    spans = substring_dedup.repeated_spans(docs, 20).toDF("span_id", "version", "spans")
 
     @F.pandas_udf("n_words long, n_removed long, kept_sha256 string")
     def digest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -66,7 +66,8 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
             rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
 
-    joined = docs.join(spans, docs["doc_id"] == spans["span_id"], "left")
+    same = (docs["doc_id"] == spans["span_id"]) & (substring_dedup.text_version() == spans["version"])
+    joined = docs.join(spans, same, "left")
     return joined.select("doc_id", digest("text", "spans").alias("d")).select("doc_id", "d.*")
 
 

@@ -71,6 +71,22 @@ def test_cleaned_text_keeps_other_columns_and_rows(spark):
     assert substring_dedup.without_repeats(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_repeated_rows_and_texts_sharing_an_id(spark, partitions):
+    """A repeated row is no copy of itself, and what one text of an id repeats is cut from that text only."""
+    first, second, third = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, first), (1, first), (2, f"{second} {first}"), (2, f"{second} {first}"), (2, "short"), (3, third), (3, f"x {first} {third}")]
+    found = substring_dedup.without_repeats(table(spark, rows * 2, partitions)).collect()
+    left = sorted((r["doc_id"], r["text"]) for r in found)
+    assert left[:10] == [(1, first)] * 4 + [(2, second)] * 4 + [(2, "short")] * 2
+    assert left[10:] in (sorted([(3, third), (3, "x")] * 2), sorted([(3, ""), (3, f"x {third}")] * 2))
+    lines = [(i, t.replace(f"{first}", f"\n{first}\n").replace(" \n", "\n").replace("\n ", "\n")) for i, t in rows]
+    found = line_dedup.without_repeated_lines(table(spark, lines * 2, partitions)).collect()
+    left = sorted((r["doc_id"], r["text"]) for r in found)
+    assert left[:10] == [(1, f"\n{first}\n")] * 4 + [(2, f"{second}\n")] * 4 + [(2, "short")] * 2
+    assert left[10:] == sorted([(3, third), (3, "x")] * 2)
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_fingerprint_groups_match_brute_force(spark, tmp_path, seed):
     rows = made_up_docs(seed)
