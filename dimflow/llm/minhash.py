@@ -44,13 +44,16 @@ def shingle_hashes(texts: Sequence[bytes], size: int = SHINGLE) -> tuple[np.ndar
 
 
 def signatures(texts: Sequence[bytes]) -> np.ndarray:
-    """One row of ``FUNCTIONS`` 16-bit values for each text."""
+    """One row of ``FUNCTIONS`` 16-bit values for each text.
+
+    They are the low bits of the smallest hashes: the high ones are near 0 in any long text.
+    """
     rows = []
     for part in slabs(texts):
         hashes, begin = shingle_hashes(part)
         values = (hashes >> np.uint64(32)).astype(np.uint32)
         least = [np.minimum.reduceat(values * a + b, begin) for a, b in zip(_FACTORS, _SHIFTS, strict=True)]
-        rows.append((np.stack(least, 1) >> np.uint32(16)).astype("<u2"))
+        rows.append(np.stack(least, 1).astype("<u2"))
     return np.concatenate(rows) if rows else np.zeros((0, FUNCTIONS), "<u2")
 
 

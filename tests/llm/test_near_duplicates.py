@@ -239,6 +239,15 @@ def test_fingerprints_of_edited_copies(spark, tmp_path):
     assert len(found) == len(rows)
 
 
+def test_long_unrelated_texts_are_not_alike():
+    rng = np.random.default_rng(0)
+    texts = [b" ".join(b"%d" % n for n in rng.integers(0, 10**9, 100_000)) for _ in range(2)]
+    texts.append(texts[0][: len(texts[0]) * 2 // 3] + texts[1][: len(texts[1]) // 3])
+    own, other, edited = minhash.signatures(texts)
+    assert (own == other).mean() < 0.05
+    assert abs((own == edited).mean() - 0.5) < 0.15
+
+
 def test_near_copies_verifies_similarity(spark):
     base = [f"w{i}" for i in range(100)]
     close, far = [*base[:98], "x", "y"], [*base[:60], *(f"v{i}" for i in range(40))]
