@@ -3,9 +3,9 @@
 A word's embedding is the sum of learned vectors of the word and its first four
 and six letters, looked up by hash, so unseen endings of a known stem are
 recognised.  Filters of several widths slide over the whole text; each filter's
-largest response feeds a logistic output.  Everything is trained in numpy on a
-bounded labelled sample.  The language that sets the threshold is read from the
-text itself.
+largest response feeds a logistic output.  The weights are trained in numpy on a
+bounded labelled sample; the thresholds come from all other labelled documents.  The
+language that sets the threshold is read from the text itself.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from dimflow.llm import language
 from dimflow.llm.hashing import NOT_WORD, Slab, slabs, utf8
-from dimflow.llm.samples import labelled_sample
+from dimflow.llm.samples import labelled_sample, usable_labels
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 PREFIXES = (4, 6)
+BINS = 50  # of scores for each unit of log-odds, when thresholds are set
 THRESHOLD = 0.3  # a calibrated score at or above it means toxic
 
 
@@ -153,34 +154,57 @@ def fit(texts: Sequence[str], y: np.ndarray, weight: np.ndarray, epochs: int = 1
     return model
 
 
-def best_threshold(odds: np.ndarray, y: np.ndarray) -> float:
-    """The log-odds between two scores that separate the classes with fewest mistakes.
+def best_threshold(odds: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The log-odds that separate the classes with the least weight of mistakes.
 
+    ``clean`` and ``toxic`` are the weights of each class at the rising values ``odds``.
     Among equally good cuts it takes the middle of the widest gap.
     """
-    order = np.argsort(odds)
-    odds, y = odds[order], y[order]
-    wrong = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]])
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
     cuts = np.concatenate([[odds[0] - 2], odds, [odds[-1] + 2]])
     gaps = np.diff(cuts)
-    best = np.flatnonzero(wrong == wrong.min())
+    best = np.flatnonzero(wrong <= wrong.min() + 1e-9 * wrong.max())
     k = best[np.argmax(gaps[best])]
     return float(cuts[k] + gaps[k] / 2)
 
 
-def calibrate(model: ToxicityModel, texts: Sequence[str], y: np.ndarray, least: int = 20) -> None:
-    """Set a threshold for all texts, and one for each language with enough toxic texts."""
-    if len(set(y)) < 2:
+def score_counts(docs: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """``lang, y, bin, count`` of the labelled texts ``text, y``; its size depends on the bins only."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            odds = np.clip(model.log_odds(utf8(texts)), -100, 100)
+            langs = model.languages.predict(texts)[0] if model.languages is not None else [language.UNDETERMINED] * len(texts)
+            rows = pd.DataFrame({"lang": langs, "y": batch["y"].to_numpy(), "bin": np.floor(odds * BINS).astype(int)})
+            yield rows.groupby(["lang", "y", "bin"]).size().reset_index(name="count")
+
+    counted = docs.select("text", "y").mapInPandas(count, "lang string, y int, bin int, count long")
+    return counted.groupBy("lang", "y", "bin").agg(F.sum("count").alias("count")).toPandas()
+
+
+def calibrate(model: ToxicityModel, counts: pd.DataFrame, trained: Sequence[int] = (0, 0), least: int = 20) -> None:
+    """Set a threshold for all texts, and one for each language with enough texts of both classes.
+
+    ``counts`` is a result of :func:`score_counts`.  ``trained`` has the number of clean and
+    toxic texts left out of it because the model learned from them; the others of their
+    class stand for them, so each class weighs as much as it does in all labels.
+    """
+    found = [int(counts.loc[counts["y"] == k, "count"].sum()) for k in (0, 1)]
+    if not all(found):
         return
-    odds = model.log_odds(utf8(texts))
-    model.default = best_threshold(odds, y)
+
+    def threshold(rows: pd.DataFrame) -> float:
+        table = rows.pivot_table(index="bin", columns="y", values="count", aggfunc="sum", fill_value=0).sort_index()
+        clean, toxic = (table[k].to_numpy(float) * (1 + trained[k] / found[k]) for k in (0, 1))
+        return best_threshold((table.index.to_numpy() + 0.5) / BINS, clean, toxic)
+
+    model.default = threshold(counts)
     if model.languages is None:
         return
-    langs = np.array(model.languages.predict(texts)[0])
-    for lang in sorted(set(langs)):
-        own = langs == lang
-        if min(np.sum(y[own]), np.sum(1 - y[own])) >= least:
-            model.thresholds[lang] = best_threshold(odds[own], y[own])
+    for lang, own in counts.groupby("lang"):
+        if min(own.loc[own["y"] == k, "count"].sum() for k in (0, 1)) >= least:
+            model.thresholds[lang] = threshold(own)
 
 
 def fit_toxicity(
@@ -188,21 +212,27 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of each class.
 
-    A quarter of the sample is kept aside to set the thresholds.  The language
-    model learns from the same sample, where ``lang`` is known.
+    A quarter of the sample is not learned from.  It sets the thresholds, together with
+    all learnable labelled documents outside the sample.  The language model learns from
+    the same sample, where ``lang`` is known, and counts terms over all learnable documents.
     """
     sample = labelled_sample(docs, labels, label, per_class, learnable)
     texts, y = np.array(sample["text"], object), sample["y"].to_numpy(int)
     aside = np.arange(len(y)) % 4 == 3
     model = fit(texts[~aside], y[~aside], sample["weight"].to_numpy(float)[~aside])
+    usable = docs.where("text IS NOT NULL")
+    if learnable is not None:
+        usable = usable.where(learnable)
     known = sample.dropna(subset="lang")
     if len(known):
-        seen = np.zeros(language.BUCKETS)
-        for counts in language.term_counts(known["text"].tolist()):
-            seen += counts > 0
-        idf = np.log((1 + len(known)) / (1 + seen)) + 1
+        idf = language.inverse_document_frequencies(usable)
         model.languages = language.fit(known["text"].tolist(), known["lang"].tolist(), idf, epochs=1)
-    calibrate(model, texts[aside], y[aside])
+    if len(set(y)) == 2:
+        learned = docs.sparkSession.createDataFrame([(int(i),) for i in set(sample["doc_id"][~aside])], "doc_id long")
+        others = usable_labels(labels, label, learnable).groupBy("doc_id").agg(F.max("y").alias("y"))
+        others = others.join(F.broadcast(learned), "doc_id", "left_anti")  # at most 2 * per_class ids
+        counts = score_counts(usable.select("doc_id", "text").join(others, "doc_id"), model)
+        calibrate(model, counts, np.bincount(y[~aside], minlength=2))
     return model
 
 

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -104,6 +105,30 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([r["lang_pred"] == langs[r["doc_id"]] for r in found]) > 0.95
 
 
+def test_toxicity_thresholds_use_all_labels(spark):
+    """With few texts to learn from, the other labels still give each language its threshold."""
+    rng = random.Random(2)
+    words = {"xx": ["alo", "bemi", "cuda", "dori"], "yy": ["wrst", "kvpt", "zhhn", "qgld"]}
+    rows = []  # made-up words; "grr" stands for an insult
+    for i in range(400):
+        lang = ("xx", "yy")[i % 2]
+        rows.append((i, " ".join(rng.choices(words[lang], k=30) + ["grr"] * (i % 8 < 2)), lang, int(i % 8 < 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_class=30)
+    assert set(model.thresholds) == {"xx", "yy"}
+    assert np.allclose(model.languages.idf, language.inverse_document_frequencies(docs))
+    scored = toxicity.with_toxicity(docs, model).collect()
+    assert np.mean([(r["score"] >= toxicity.THRESHOLD) == r["toxic"] for r in scored]) > 0.95
+
+
+@pytest.mark.parametrize("trained, cut", [((0, 0), 0.11), ((117, 0), 0.31)])
+def test_mistakes_weigh_as_much_as_their_class(trained, cut):
+    counts = pd.DataFrame([("a", 0, 0, 10), ("a", 0, 10, 3), ("a", 1, 10, 4), ("a", 1, 20, 10)], columns=["lang", "y", "bin", "count"])
+    model = toxicity.fit([], np.zeros(0, int), np.zeros(0))
+    toxicity.calibrate(model, counts, trained)
+    assert model.default == pytest.approx(cut)
+
+
 def test_classifiers_on_odd_and_empty_tables(spark):
     rows = [(i, t, None if i % 3 else "xx", "clash") for i, t in enumerate(odd_texts())]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, weight string")
