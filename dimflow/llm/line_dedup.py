@@ -20,6 +20,8 @@ from dimflow.llm.components import connected_components
 from dimflow.session import ensure_checkpoint_dir
 
 EDITS = 2
+COMPARED = 12  # in shorter lines a few edits change most of a word, so only equal ones are alike
+# Where lines are removed:
 SHORTEST = 12  # shorter lines (braces, list marks, headings) repeat by nature and stay
 FUZZY = 40  # shorter lines must be equal; a few edits could make another phrase of them
 
@@ -122,12 +124,12 @@ def _probes(text: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """``here, content, id`` of every line; ``here.version`` tells the texts of one ``doc_id`` apart."""
+def _occurrences(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """``here, content, id`` of every line of that length; ``here.version`` tells the texts of one ``doc_id`` apart."""
     lines = docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("line", "content")
     )
-    return lines.where(F.length("content") >= SHORTEST).select(
+    return lines.where(F.length("content") >= shortest).select(
         F.struct("doc_id", "line", "version").alias("here"), "content", F.xxhash64("content").alias("id")
     )
 
@@ -198,27 +200,27 @@ def near_equal_classes(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     return connected_components(families.toDF("a", "b").unionAll(links))
 
 
-def _placed_lines(docs: DataFrame, edits: int) -> DataFrame:
+def _placed_lines(docs: DataFrame, edits: int, shortest: int = SHORTEST, fuzzy: int = FUZZY) -> DataFrame:
     """:func:`distinct_lines` with the ``version`` of the text in each place."""
-    lines = _occurrences(docs)
+    lines = _occurrences(docs, shortest)
     places = lines.groupBy("id").agg(F.min("here").alias("place"), F.count("*").alias("copies"))
-    texts = lines.where(F.length("content") >= FUZZY).groupBy("id").agg(F.first("content").alias("content"))
+    texts = lines.where(F.length("content") >= fuzzy).groupBy("id").agg(F.first("content").alias("content"))
     classes = near_equal_classes(texts, edits).toDF("id", "class")
     firsts = classes.join(places, "id").groupBy("class").agg(F.min("place").alias("first"))
     joined = places.join(classes.join(firsts, "class"), "id", "left")
     return joined.select("id", "place", "copies", F.coalesce("first", "place").alias("first"))
 
 
-def distinct_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """One row for each distinct line of at least ``SHORTEST`` characters.
+def distinct_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST, fuzzy: int = FUZZY) -> DataFrame:
+    """One row for each distinct line of at least ``shortest`` characters.
 
     ``id`` hashes the line, ``place`` is its first ``doc_id, line``, ``copies`` counts its
     occurrences, and ``first`` is the first place of any line of its class: lines of at
-    least ``FUZZY`` characters that are joined by links of at most ``edits`` edits.  Rows
+    least ``fuzzy`` characters that are joined by links of at most ``edits`` edits.  Rows
     with a NULL id or text have no lines.
     """
     place, first = (F.struct(f"{x}.doc_id", f"{x}.line").alias(x) for x in ("place", "first"))
-    return _placed_lines(docs, edits).select("id", place, "copies", first)
+    return _placed_lines(docs, edits, shortest, fuzzy).select("id", place, "copies", first)
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:

@@ -72,8 +72,11 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def near_equal_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every distinct line at its first place, with its copies and the first place of its class of near-equal lines."""
-    lines = line_dedup.distinct_lines(read_table(spark, source_dir, "documents"))
+    """Every distinct line at its first place, with its copies and the first place of its class of near-equal lines.
+
+    Only empty lines are left out.
+    """
+    lines = line_dedup.distinct_lines(read_table(spark, source_dir, "documents"), shortest=1, fuzzy=line_dedup.COMPARED)
     return lines.select(
         F.col("place.doc_id").alias("doc_id"), F.col("place.line").alias("line"), "copies",
         F.col("first.doc_id").alias("class_doc_id"), F.col("first.line").alias("class_line"),

@@ -199,6 +199,27 @@ def test_near_equal_lines_match_brute_force(spark, seed):
     assert cleaned[None] == lines[0]
 
 
+def test_short_lines_are_reported_and_compared(spark, tmp_path):
+    rng = random.Random(6)
+    lines = ["}", "}", "", "-", "heading", "headinx", "exactly 12 c", "exactly 12 x", "exactly 12"]
+    for _ in range(60):
+        line = rng.choice(lines[6:]) if rng.random() < 0.6 else "".join(rng.choices("abc d", k=rng.randint(9, 42)))
+        at = rng.randint(0, len(line))
+        lines.append(line[:at] + rng.choice("xy ") + line[at + rng.randint(0, 1) :])
+    docs = [(i, "\n".join(lines[i : i + 3])) for i in range(0, len(lines), 3)]
+    places: dict[str, list] = {}
+    for i, line in enumerate(lines):
+        if line:
+            places.setdefault(line, []).append((i - i % 3, i % 3))
+    first = {line: own[0] for line, own in places.items()}
+    links = [(x, y) for x in places for y in places if min(len(x), len(y)) >= 12 and edit_distance(x, y) <= 2]
+    for _ in places:
+        for x, y in links:
+            first[x] = min(first[x], first[y])
+    found = queries.near_equal_lines(spark, stored(table(spark, docs), tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == sorted((*own[0], len(own), *first[line]) for line, own in places.items())
+
+
 def test_crowded_segments_keep_every_link(spark):
     """Two families share a segment with each other and with lines near to one member only."""
     rng = random.Random(1)
