@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import language, line_dedup, minhash, packing, quality, simhash, substring_dedup, toxicity, vector_search
+from dimflow.llm import best_fit, language, line_dedup, merkle, minhash, packing, quality, simhash, substring_dedup, toxicity, vector_search, whitening
 from dimflow.llm.byte_bpe import ByteBpe
 from dimflow.llm.hashing import slabs, utf8
 from dimflow.session import ensure_checkpoint_dir
@@ -100,6 +100,30 @@ def packed_sequences(spark: SparkSession, source_dir: str, docs: DataFrame | Non
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def best_fit_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pieces of all documents in as few sequences of 2048 tokens as possible, documents kept whole."""
+    definition = tokenizer_file("byte_bpe_50k.json").decode()
+    pieces = best_fit.pack_whole(read_table(spark, source_dir, "documents"), definition, 0, WINDOW_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it still holds once half of them lose their line breaks."""
+    docs = read_table(spark, source_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+        return merkle.digest(F.concat(*[merkle.counted_value(field) for field in [*fields, text]]))
+
+    altered = F.when((part_of(2) == 0) & F.col("text").contains("\n"), leaf(F.replace(F.col("text"), F.lit("\n"), F.lit(""))))
+    rows = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), altered.alias("altered"))
+    proven = merkle.with_proofs(rows, "source", "doc_id", "leaf")
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.digest(merkle.siblings(F.col("path"))).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document, read from its text; a fifth is held out."""
     docs = read_table(spark, source_dir, "documents")
@@ -122,12 +146,32 @@ def edited_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five best inner products of every fiftieth embedding with all others."""
+def whole_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``vec_id`` and ``vector``: all embeddings without missing entries, in whole steps of 1/256."""
     rows = read_table(spark, source_dir, "embeddings")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return vector_search.top_k(rows.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+    return rows.where(finite).select("vec_id", whole.alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    return vector_search.top_k(whole_vectors(spark, source_dir), F.col("vec_id") % 50 == 0, 5)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the first four principal components, scaled to unit variance."""
+    rows = whole_vectors(spark, source_dir)
+    fitted = whitening.fit_whitening(rows, 4)
+    if fitted is None:
+        empty = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], empty)
+    placed = whitening.with_whitened(rows, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = F.array(*[F.lit(float(e)) for e in fitted.explained]).cast("array<double>")
+    return placed.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "place").alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+    )
 
 
 def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
