@@ -194,9 +194,11 @@ def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the labels is held out."""
-    docs = read_table(spark, source_dir, "documents")
+    ensure_checkpoint_dir(spark)
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
     held_out = part_of(4) == 2
-    model = toxicity.fit_toxicity(docs, read_table(spark, source_dir, "labels"), learnable=~held_out)
-    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model)
-    toxic = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", toxic)
+    model = toxicity.train_toxicity(docs, labels, learnable=~held_out)
+    evidence = toxicity.with_evidence(docs.select("doc_id", "text"), model).drop("text").checkpoint()
+    toxicity.set_thresholds(model, evidence, labels, learnable=~held_out)
+    scored = evidence.select("doc_id", held_out.alias("held_out"), toxicity.score_of(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))

@@ -49,31 +49,40 @@ class ToxicityModel:
     languages: language.LanguageModel | None = None
     thresholds: dict[str, float] = field(default_factory=dict)  # log-odds from which a text is toxic
     default: float = 0.0
+    learned: dict[int, int] = field(default_factory=dict)  # class of each document trained on, a bounded number
 
-    def embed(self, buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word vectors with a text's end padded by zeros, and where each text begins."""
-        pad = max(WIDTHS) - 1
+    def embed(self, buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word vectors with a text's end padded by zeros, where each text begins, and each word's row.
+
+        A text without words has one row of zeros in the place of a word.
+        """
         lengths = np.diff(offsets)
-        x = np.zeros((len(buckets) + pad * len(lengths), DIMENSIONS), np.float32)
-        place = np.arange(len(buckets)) + pad * np.repeat(np.arange(len(lengths)), lengths)
+        room = np.maximum(lengths, 1) + max(WIDTHS) - 1
+        begin = np.cumsum(room) - room
+        x = np.zeros((room.sum(), DIMENSIONS), np.float32)
+        place = np.arange(len(buckets)) + np.repeat(begin - offsets[:-1], lengths)
         x[place] = self.vectors[buckets].sum(1)
-        return x, offsets[:-1] + pad * np.arange(len(lengths))
+        return x, begin, place
 
-    def responses(self, x: np.ndarray) -> np.ndarray:
-        """Every filter's response at every position."""
+    def responses(self, x: np.ndarray, begin: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Every filter's response at every word; a filter never starts after a text's last word."""
         found = []
         for kernel in self.kernels:
             out = x @ kernel[0]
             for t in range(1, len(kernel)):
                 out[:-t] += x[t:] @ kernel[t]
             found.append(out)
-        return np.concatenate(found, 1)
+        after = np.ones(len(x), bool)
+        after[begin] = after[place] = False
+        response = np.concatenate(found, 1)
+        response[after] = -np.inf
+        return response
 
     def log_odds(self, texts: Sequence[bytes]) -> np.ndarray:
         odds = []
         for part in slabs(texts):
-            x, begin = self.embed(*word_buckets(part))
-            pooled = np.maximum.reduceat(self.responses(x), begin, axis=0)
+            x, begin, place = self.embed(*word_buckets(part))
+            pooled = np.maximum.reduceat(self.responses(x, begin, place), begin, axis=0)
             odds.append(np.maximum(pooled + self.kernel_bias, 0) @ self.output + self.bias)
         return np.concatenate(odds) if odds else np.zeros(0)
 
@@ -106,14 +115,16 @@ def _new_model(rows: list[np.ndarray], y: np.ndarray, rng: np.random.Generator)
 
 
 def fit(texts: Sequence[str], y: np.ndarray, weight: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.1) -> ToxicityModel:
-    """Train the network by stochastic gradient descent with per-weight step sizes."""
+    """Train the network by stochastic gradient descent with per-weight step sizes.
+
+    If all labels are of one class, every text is taken for that class; without labels, for clean.
+    """
     rng = np.random.default_rng(0)
     rows = [word_buckets([t])[0] for t in utf8(texts)]
     model = _new_model(rows, y, rng)
     if len(set(y)) < 2:
-        share = (np.sum(weight * y) + 1) / (np.sum(weight) + 2)
         model.output[:] = 0
-        model.bias = float(np.log(share / (1 - share)))
+        model.bias = 5.0 if np.any(y) else -5.0
         return model
     squares = [np.full_like(a, 1e-3) for a in (model.vectors, *model.kernels, model.kernel_bias, model.output)]
     owner = [(k, f) for k in range(len(WIDTHS)) for f in range(FILTERS)]
@@ -123,8 +134,8 @@ def fit(texts: Sequence[str], y: np.ndarray, weight: np.ndarray, epochs: int = 1
             parts = [rows[i] for i in chosen]
             buckets = np.concatenate(parts)
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-            x, begin = model.embed(buckets, offsets)
-            response = model.responses(x)
+            x, begin, place = model.embed(buckets, offsets)
+            response = model.responses(x, begin, place)
             ends = np.append(begin[1:], len(x))
             best = np.stack([a + response[a:b].argmax(0) for a, b in zip(begin, ends, strict=True)])
             hidden = np.maximum(np.take_along_axis(response, best, 0) + model.kernel_bias, 0)
@@ -135,11 +146,9 @@ def fit(texts: Sequence[str], y: np.ndarray, weight: np.ndarray, epochs: int = 1
             vector_step = np.zeros_like(x)
             for j, (k, f) in enumerate(owner):
                 for t in range(WIDTHS[k]):
-                    at = np.minimum(best[:, j] + t, len(x) - 1)
+                    at = best[:, j] + t
                     kernel_steps[k][t, :, f] += back[:, j] @ x[at]
                     np.add.at(vector_step, at, back[:, j, None] * model.kernels[k][t, :, f])
-            pad = max(WIDTHS) - 1
-            place = np.arange(len(buckets)) + pad * np.repeat(np.arange(len(parts)), np.diff(offsets))
             moved = np.flatnonzero(np.any(vector_step[place], 1))
             touched, where = np.unique(buckets[moved], return_inverse=True)
             sums = np.zeros((len(touched), DIMENSIONS), np.float32)
@@ -168,25 +177,10 @@ def best_threshold(odds: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> fl
     return float(cuts[k] + gaps[k] / 2)
 
 
-def score_counts(docs: DataFrame, model: ToxicityModel) -> pd.DataFrame:
-    """``lang, y, bin, count`` of the labelled texts ``text, y``; its size depends on the bins only."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            odds = np.clip(model.log_odds(utf8(texts)), -100, 100)
-            langs = model.languages.predict(texts)[0] if model.languages is not None else [language.UNDETERMINED] * len(texts)
-            rows = pd.DataFrame({"lang": langs, "y": batch["y"].to_numpy(), "bin": np.floor(odds * BINS).astype(int)})
-            yield rows.groupby(["lang", "y", "bin"]).size().reset_index(name="count")
-
-    counted = docs.select("text", "y").mapInPandas(count, "lang string, y int, bin int, count long")
-    return counted.groupBy("lang", "y", "bin").agg(F.sum("count").alias("count")).toPandas()
-
-
 def calibrate(model: ToxicityModel, counts: pd.DataFrame, trained: Sequence[int] = (0, 0), least: int = 20) -> None:
     """Set a threshold for all texts, and one for each language with enough texts of both classes.
 
-    ``counts`` is a result of :func:`score_counts`.  ``trained`` has the number of clean and
+    ``counts`` has the number of labelled texts for each ``lang, y, bin``.  ``trained`` has the number of clean and
     toxic texts left out of it because the model learned from them; the others of their
     class stand for them, so each class weighs as much as it does in all labels.
     """
@@ -207,32 +201,80 @@ def calibrate(model: ToxicityModel, counts: pd.DataFrame, trained: Sequence[int]
             model.thresholds[lang] = threshold(own)
 
 
-def fit_toxicity(
+def train_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", learnable: Column | None = None, per_class: int = 1500
 ) -> ToxicityModel:
-    """Fit on at most ``per_class`` labelled documents of each class.
+    """Train on at most ``per_class`` labelled documents of each class; thresholds are still to be set.
 
-    A quarter of the sample is not learned from.  It sets the thresholds, together with
-    all learnable labelled documents outside the sample.  The language model learns from
-    the same sample, where ``lang`` is known, and counts terms over all learnable documents.
+    A quarter of the sample is not learned from, so that it can help to set them.  The language model
+    learns from the same sample, where ``lang`` is known, and counts terms over all learnable documents.
     """
     sample = labelled_sample(docs, labels, label, per_class, learnable)
     texts, y = np.array(sample["text"], object), sample["y"].to_numpy(int)
     aside = np.arange(len(y)) % 4 == 3
     model = fit(texts[~aside], y[~aside], sample["weight"].to_numpy(float)[~aside])
-    usable = docs.where("text IS NOT NULL")
-    if learnable is not None:
-        usable = usable.where(learnable)
+    model.learned = {int(i): int(k) for i, k in zip(sample["doc_id"][~aside], y[~aside], strict=True)}
     known = sample.dropna(subset="lang")
     if len(known):
-        idf = language.inverse_document_frequencies(usable)
+        usable = docs.where("text IS NOT NULL")
+        idf = language.inverse_document_frequencies(usable if learnable is None else usable.where(learnable))
         model.languages = language.fit(known["text"].tolist(), known["lang"].tolist(), idf, epochs=1)
-    if len(set(y)) == 2:
-        learned = docs.sparkSession.createDataFrame([(int(i),) for i in set(sample["doc_id"][~aside])], "doc_id long")
-        others = usable_labels(labels, label, learnable).groupBy("doc_id").agg(F.max("y").alias("y"))
-        others = others.join(F.broadcast(learned), "doc_id", "left_anti")  # at most 2 * per_class ids
-        counts = score_counts(usable.select("doc_id", "text").join(others, "doc_id"), model)
-        calibrate(model, counts, np.bincount(y[~aside], minlength=2))
+    return model
+
+
+def with_evidence(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Add ``_odds``, the log-odds of each text, and ``_lang``, the language read from it (NULL for a NULL text).
+
+    Thresholds and scores need nothing else, so a text is read once.
+    """
+
+    @F.pandas_udf("odds double, lang string")
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch.tolist()
+            langs = model.languages.predict(texts)[0] if model.languages is not None else [language.UNDETERMINED] * len(texts)
+            langs = [lang if isinstance(t, str) else None for lang, t in zip(langs, texts, strict=True)]
+            yield pd.DataFrame({"odds": model.log_odds(utf8(texts)), "lang": langs})
+
+    found = docs.withColumn("_evidence", evidence(F.col(text)))
+    return found.withColumns({"_odds": F.col("_evidence.odds"), "_lang": F.col("_evidence.lang")}).drop("_evidence")
+
+
+def set_thresholds(
+    model: ToxicityModel, evidence: DataFrame, labels: DataFrame, label: str = "toxic", learnable: Column | None = None
+) -> None:
+    """Set the thresholds from all learnable labelled documents that the model didn't learn from.
+
+    ``evidence`` has ``doc_id`` and the columns of :func:`with_evidence`.  Only those meet the labels, never
+    the texts, and the counts that reach the driver depend on languages and score bins only.
+    """
+    if len(set(model.learned.values())) < 2:
+        return
+    learned = evidence.sparkSession.createDataFrame([(i,) for i in model.learned], "doc_id long")
+    others = usable_labels(labels, label, learnable).groupBy("doc_id").agg(F.max("y").alias("y"))
+    others = others.join(F.broadcast(learned), "doc_id", "left_anti")  # at most 2 * per_class ids
+    clipped = F.greatest(F.least("_odds", F.lit(100.0)), F.lit(-100.0))
+    binned = evidence.where("_lang IS NOT NULL").select("doc_id", F.col("_lang").alias("lang"), F.floor(clipped * BINS).alias("bin"))
+    counts = binned.join(others, "doc_id").groupBy("lang", "y", "bin").agg(F.count("*").alias("count"))
+    calibrate(model, counts.toPandas(), np.bincount(list(model.learned.values()), minlength=2))
+
+
+def score_of(model: ToxicityModel) -> Column:
+    """The score that :meth:`ToxicityModel.score` gives, from the columns of :func:`with_evidence`."""
+    threshold = F.lit(model.default)
+    if model.languages is not None:
+        for lang, own in model.thresholds.items():
+            threshold = F.when(F.col("_lang") == lang, own).otherwise(threshold)
+    odds = F.col("_odds") - threshold + float(np.log(THRESHOLD / (1 - THRESHOLD)))
+    return 1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(500.0)), F.lit(-500.0))))
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", learnable: Column | None = None, per_class: int = 1500
+) -> ToxicityModel:
+    """Train a model and set its thresholds."""
+    model = train_toxicity(docs, labels, label, learnable, per_class)
+    set_thresholds(model, with_evidence(docs.select("doc_id", "text"), model), labels, label, learnable)
     return model
 
 

@@ -105,6 +105,23 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([r["lang_pred"] == langs[r["doc_id"]] for r in found]) > 0.95
 
 
+def test_toxicity_of_a_text_is_the_same_among_others():
+    """Made-up words; a plain loop over one text's words must give the same log-odds."""
+    rng = random.Random(4)
+    words = ["calm", "vile", "scum", "tree", "walks", "rotten"]
+    texts = ["", "vile", "a b", *[" ".join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(60)]]
+    y = np.array(["vile scum" in t for t in texts], int)
+    model = toxicity.fit(texts, y, np.ones(len(texts)), epochs=3)
+    together = model.log_odds([t.encode() for t in texts])
+    for text, odds in zip(texts, together, strict=True):
+        assert np.allclose(model.log_odds([text.encode()]), odds, atol=1e-5)
+        rows = model.vectors[toxicity.word_buckets([text.encode()])[0]].sum(1)
+        rows = np.concatenate([rows if len(rows) else np.zeros((1, toxicity.DIMENSIONS)), np.zeros((2, toxicity.DIMENSIONS))])
+        best = [max((rows[i : i + len(k)] * k[:, :, f]).sum() for i in range(len(rows) - 2)) for k in model.kernels for f in range(toxicity.FILTERS)]
+        plain = np.maximum(np.array(best) + model.kernel_bias, 0) @ model.output + model.bias
+        assert np.isclose(plain, odds, atol=1e-4)
+
+
 def test_toxicity_thresholds_use_all_labels(spark):
     """With few texts to learn from, the other labels still give each language its threshold."""
     rng = random.Random(2)
@@ -118,6 +135,8 @@ def test_toxicity_thresholds_use_all_labels(spark):
     assert set(model.thresholds) == {"xx", "yy"}
     assert np.allclose(model.languages.idf, language.inverse_document_frequencies(docs))
     scored = toxicity.with_toxicity(docs, model).collect()
+    stored = toxicity.with_evidence(docs, model).select(toxicity.score_of(model).alias("score")).collect()
+    assert np.allclose([r["score"] for r in stored], [r["score"] for r in scored])
     assert np.mean([(r["score"] >= toxicity.THRESHOLD) == r["toxic"] for r in scored]) > 0.95
 
 

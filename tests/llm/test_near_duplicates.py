@@ -132,7 +132,9 @@ def test_bit_planes_give_distances(radius):
     assert (bits == (np.bitwise_count(prints[:, None] ^ prints) <= radius)).all()
 
 
-def test_components_of_paths_stars_and_loops(spark):
+@pytest.mark.parametrize("one_task", [1 << 20, 0, 30])
+def test_components_of_paths_stars_and_loops(spark, monkeypatch, one_task):
+    monkeypatch.setattr(components, "LINKS_A_TASK", one_task)
     path = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(200, 260)]
     edges = spark.createDataFrame([*path, *star, (5, 5), (None, 3), (300, 260 - 1)], "a long, b long")
