@@ -23,9 +23,12 @@ def _measured(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
-    model = toxicity.fit_toxicity(docs, queries.read_table(spark, source_dir, "labels"))
-    scored = toxicity.with_toxicity(docs, model, score="_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    ensure_checkpoint_dir(spark)
+    labels = queries.read_table(spark, source_dir, "labels")
+    model = toxicity.train_toxicity(docs, labels)
+    scored = toxicity.with_evidence(docs, model).checkpoint()
+    toxicity.set_thresholds(model, scored, labels)
+    return scored.where(toxicity.score_of(model) < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -34,11 +37,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    A document is known by its id and a hash of its text, so a copy never takes another text of
+    the same id with it.  Of rows that repeat both, one stays.  Rows with a NULL id all stay.
+    """
     ensure_checkpoint_dir(spark)
-    prints = simhash.with_fingerprint(docs.select("doc_id", "text")).select("doc_id", "fingerprint").checkpoint()
-    copies = simhash.near_duplicates(prints).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_version", F.xxhash64("text"))
+    key = ["doc_id", "_version"]
+    prints = simhash.with_fingerprint(keyed.select(*key, "text"), shingle=3).select(*key, "fingerprint").checkpoint()
+    groups = simhash.near_duplicates(prints, radius=2).where("doc_id IS NOT NULL")
+    first = groups.where("doc_id = component_id").groupBy("component_id").agg(F.min("_version").alias("first"))
+    copies = groups.join(first, "component_id").where("doc_id <> component_id OR _version <> first").select(*key).distinct()
+    kept = keyed.join(copies, key, "left_anti")
+    repeated = prints.where("doc_id IS NOT NULL").groupBy(*key).count().where("count > 1").select(*key).checkpoint()
+    if not repeated.isEmpty():
+        once = kept.join(repeated, key, "left_semi").dropDuplicates(key)
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
