@@ -12,6 +12,7 @@ most of the rows is spread like any other.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,18 @@ from dimflow.session import ensure_checkpoint_dir
 SMALL_LEVEL = 1 << 14  # nodes up to which a level is kept in one task and broadcast: 60 MB at most, paths included
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """The frame as a Parquet table in the checkpoint folder.
+
+    A checkpoint would hand on what the optimizer knows about its columns, which grows
+    from level to level until planning takes longer than the work.
+    """
+    spark = frame.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/manifest-{uuid.uuid4()}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def digest(text: Column) -> Column:
     """Lowercase hex SHA-256 of the UTF-8 text."""
     return F.sha2(text.cast("binary"), 256)
@@ -76,7 +89,7 @@ def _grow(leaves: DataFrame, sizes: list[int], arity: int) -> tuple[list[DataFra
     nodes, levels, roots = leaves, [], []
     for k, size in enumerate(sizes[:-1]):
         small = size <= SMALL_LEVEL
-        level = _with_siblings(nodes.coalesce(1) if small and k else nodes, arity, small).checkpoint()
+        level = _stored(_with_siblings(nodes.coalesce(1) if small and k else nodes, arity, small))
         levels.append(level)
         roots.append(level.where("width = 1").select("tree", "digest"))
         nodes = level.where((F.col("width") > 1) & (F.col("place") % arity == 0)).select(
@@ -108,7 +121,7 @@ def _descend(leaves: DataFrame, levels: list[DataFrame], sizes: list[int], tops:
     above = ended(len(levels))
     for k in reversed(range(1, len(levels))):
         found = below(levels[k].where("width > 1"), above, sizes[k + 1] <= SMALL_LEVEL)
-        above = found.select("tree", "place", "path", "subroot").toDF(*above.columns).unionAll(ended(k)).checkpoint()
+        above = _stored(found.select("tree", "place", "path", "subroot").toDF(*above.columns).unionAll(ended(k)))
     if not levels:
         return below(leaves.withColumns({"before": F.lit(""), "after": F.lit("")}), above, False)
     return below(levels[0], above.unionAll(ended(0)), False)
@@ -126,13 +139,12 @@ def with_proofs(rows: DataFrame, group: str, order: str, leaf: str, arity: int =
     ``path`` has one element a level with the joined siblings ``before`` and ``after`` the node.
     Columns that have one of the three new names are replaced.  An empty table stays empty.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
     kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("subroot", "root", "path")]
     keyed = rows.select(F.col(group).alias("_group"), F.col(order).alias("_order"), F.col(leaf).alias("digest"), F.struct(*kept).alias("_row"))
     in_order = [F.col("_group").asc_nulls_first(), F.col("_order").asc_nulls_first(), F.col("digest")]
     numbered = number_rows(keyed, in_order, rows_unique=True).drop("_order")
     groups = numbered.groupBy(F.col("_group").alias("_name")).agg(F.min("position").alias("first"), F.count("*").alias("leaves"))
-    trees = number_rows(groups, [F.col("first")], "tree", rows_unique=True).checkpoint()
+    trees = _stored(number_rows(groups, [F.col("first")], "tree", rows_unique=True))
     leaves = skew_safe_join(numbered, trees, "_group", "_name", null_safe=True).select(
         "tree", (F.col("position") - F.col("first")).alias("place"), F.col("leaves").alias("width"), "digest", "_row"
     )
@@ -141,7 +153,7 @@ def with_proofs(rows: DataFrame, group: str, order: str, leaf: str, arity: int =
 
     count = trees.count()
     upper = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(count).cast("long").alias("width"), "digest")
-    upper = upper.checkpoint()
+    upper = _stored(upper)
     upper_sizes = _level_sizes(upper.select("width").limit(1), arity)
     upper_levels, roots = _grow(upper, upper_sizes, arity)
     top = rows.sparkSession.createDataFrame(
@@ -151,6 +163,7 @@ def with_proofs(rows: DataFrame, group: str, order: str, leaf: str, arity: int =
     known = _descend(upper, upper_levels, upper_sizes, top, arity)
     tops = known.select((F.col("place") + 1).alias("tree"), "path", F.col("digest").alias("_subroot"), F.col("subroot").alias("_root"))
     tops = tops.join(trees.select("tree", "leaves"), "tree")
-    tops = tops.select("tree", "leaves", "path", F.struct(F.col("_subroot").alias("subroot"), F.col("_root").alias("root")).alias("subroot")).checkpoint()
+    tops = tops.select("tree", "leaves", "path", F.struct(F.col("_subroot").alias("subroot"), F.col("_root").alias("root")).alias("subroot"))
+    tops = _stored(tops)
     found = _descend(leaves, levels, sizes, tops, arity)
     return found.select("_row.*", "subroot.*", "path")
