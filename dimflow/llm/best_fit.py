@@ -18,9 +18,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dimflow.llm.hashing import slabs
 from dimflow.llm.word_cache import WordCache
@@ -31,6 +33,7 @@ SLAB_CHARACTERS = 1 << 20
 # White space stays with the word after it, where a byte-level tokenizer cuts. Python also
 # counts four control characters as white space, which Unicode doesn't.
 SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+").findall
+LETTERS_AND_SIGNS = regex.compile(r"( \p{L}+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 class OpenSequences:
@@ -75,7 +78,8 @@ class ByteTokens:
     """Ids of texts from a byte-level tokenizer, as little-endian 32-bit numbers.
 
     The tokenizer never joins a word with white space after it, so each distinct word is
-    encoded once, together with the white space before it.
+    encoded once, together with the white space before it.  It also parts letters from signs, so the
+    letters of most words go straight to its model, once for all signs that follow them.
     """
 
     _loaded: tuple[str, ByteTokens] | None = None
@@ -83,28 +87,39 @@ class ByteTokens:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.cache = WordCache(self._encode)
+        self.symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = WordCache(self._encode_letters)
+        self.words = WordCache(self._encode_words)
 
     @classmethod
     def of(cls, definition: str) -> ByteTokens:
-        """One instance for all tasks of a Python worker."""
+        """One instance for all tasks of a Python worker, words included."""
         if cls._loaded is None or cls._loaded[0] != definition:
             cls._loaded = definition, cls(definition)
         return cls._loaded[1]
 
-    def _encode(self, words: list[str]) -> list[bytes]:
+    def _encode_alone(self, words: list[str]) -> list[bytes]:
         found: list[bytes] = []
         for first in range(0, len(words), 10_000):
             part = self.tokenizer.encode_batch_fast(words[first : first + 10_000], add_special_tokens=False)
             found += [array("I", word.ids).tobytes() for word in part]
         return found
 
-    def ids(self, texts: Sequence[str]) -> list[bytes]:
-        return self.cache.ids([SPACED_WORDS(t) for t in texts])
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of parts of words that the tokenizer never cuts."""
+        model, symbols = self.tokenizer.model.tokenize, self.symbols
+        space = symbols(" ")[0][0]  # other ASCII signs stand for themselves
+        spelt = (w.replace(" ", space) if w.isascii() else symbols(w)[0][0] for w in words)
+        return [array("I", [token.id for token in model(w)]).tobytes() for w in spelt]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        cut = [match and [part for part in match.groups() if part] for match in map(LETTERS_AND_SIGNS, words)]
+        found = self.letters.ids([parts or [] for parts in cut])
+        others = iter(self._encode_alone([w for w, parts in zip(words, cut, strict=True) if not parts]))
+        return [ids if parts else next(others) for ids, parts in zip(found, cut, strict=True)]
 
-    def forget(self) -> None:
-        """Free the words kept; a Python worker outlives its tasks."""
-        self.cache.known = {}
+    def ids(self, texts: Sequence[str]) -> list[bytes]:
+        return self.words.ids([SPACED_WORDS(t) for t in texts])
 
 
 def pieces_of(length: int, window: int) -> list[tuple[int, int]]:
@@ -156,7 +171,6 @@ def pack_whole(docs: DataFrame, tokenizer: str, end_id: int, window: int, doc_id
                 if tokens >= BLOCK_TOKENS:
                     yield from packed()
                     held, tokens = [], 0
-        encoder.forget()
         if held:
             yield from packed()
 
