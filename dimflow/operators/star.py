@@ -334,7 +334,7 @@ def address_roles(
 def date_roles(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """Calendar attributes of each line's order, due and ship day."""
     fact = with_line_days(lines.select("SalesOrderDetailID", *[ts for _, ts in DATE_ROLES]))
-    return join_date_roles(fact, dates).select(*DATE_ROLE_COLUMNS)
+    return join_date_roles(fact, dates, provably_small(dates, CALENDAR_BROADCAST_ROWS)).select(*DATE_ROLE_COLUMNS)
 
 
 UNMATCHED_COLUMNS = [

@@ -213,8 +213,8 @@ SELECT Date, MonthName, WeekDayName, Day, Year FROM calendar
 # Each dimension role as a table of its key and the fact columns it gives, so that
 # every name is unique and the fact is a plain choice of columns.
 _ROLE_TABLES = [
-    "buyer AS (SELECT CustomerID, FirstName, LastName FROM customer_docs)",
-    "article AS (SELECT ProductID, ProductNumber FROM products)",
+    "customer AS (SELECT CustomerID, FirstName, LastName FROM customer_docs)",
+    "product AS (SELECT ProductID, ProductNumber FROM products)",
     *[
         f"{role}Place AS (SELECT address_key AS {id_column}, "
         + ", ".join(f"{field} AS {role}{field}" for field in ADDRESS_FIELDS)
@@ -233,10 +233,10 @@ STAR_FACT_SQL = f"""
 WITH {SALES_CALENDAR_CTE}, {_KEYED_ADDRESSES_CTE}, {", ".join(_ROLE_TABLES)}
 SELECT {", ".join(STAR_COLUMNS)}
 FROM order_lines
-{" ".join(f"JOIN {role}Calendar ON {role}Key = CAST({column} AS DATE)" for role, column in DATE_ROLES)}
+JOIN customer USING (CustomerID)
 {" ".join(f"JOIN {role}Place USING ({id_column})" for role, id_column in ADDRESS_ROLES)}
-JOIN article USING (ProductID)
-JOIN buyer USING (CustomerID)
+JOIN product USING (ProductID)
+{" ".join(f"JOIN {role}Calendar ON {role}Key = CAST({column} AS DATE)" for role, column in DATE_ROLES)}
 """
 
 CUSTOMER_MONTH_REPORT_SQL = f"""

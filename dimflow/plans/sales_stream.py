@@ -14,6 +14,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimflow.operators.reports import customer_month_report
 from dimflow.operators.star import Dimensions
@@ -23,12 +25,14 @@ from dimflow.streaming.orders import (
     bronze_orders,
     declared_order_schema,
     drain,
+    relative_file,
+    rows_per_file,
     silver_orders,
     table_stream,
     tracked_schema,
-    unreadable_landings,
+    unreadable_files,
 )
-from dimflow.warehouse.catalog import create_table_as_select_if_absent, qualified
+from dimflow.warehouse.catalog import create_table_as_select_if_absent, qualified, save_table
 
 
 @dataclass(frozen=True)
@@ -73,12 +77,43 @@ def run_bronze(spark: SparkSession, layout: StreamLayout) -> str:
         empty = spark.createDataFrame([], declared_order_schema().add("receipt_time", "timestamp").add("source_file", "string"))
         create_table_as_select_if_absent(spark, layout.database, layout.bronze_table, empty)
         return layout.bronze
-    unreadable = unreadable_landings(spark, layout.landing, schema)
-    drain(append_to_table(unreadable, layout.quarantine, layout.checkpoint("quarantine")))
     drain(append_to_table(bronze_orders(spark, layout.landing, schema), layout.bronze, layout.checkpoint("bronze")))
+    quarantine_unreadable(spark, layout, schema)
     return layout.bronze
 
 
+def quarantine_unreadable(spark: SparkSession, layout: StreamLayout, schema: StructType) -> None:
+    """List landed files that can't be parsed in the quarantine table, each once however often this runs."""
+    create_table_as_select_if_absent(
+        spark, layout.database, layout.quarantine_table, spark.createDataFrame([], "source_file string, receipt_time timestamp")
+    )
+    known = spark.table(layout.bronze).select("source_file").distinct().unionAll(spark.table(layout.quarantine).select("source_file"))
+    save_table(unreadable_files(spark, layout.landing, schema, known), layout.database, layout.quarantine_table, mode="append")
+
+
+def landing_recovery(
+    spark: SparkSession, layout: StreamLayout, first_rows: DataFrame, landing_root: str, redelivered: str = "redelivered/"
+) -> DataFrame:
+    """What became of each file of a first delivery, some of which landed again in the folder ``redelivered``.
+
+    ``first_rows`` is :func:`deliveries` as it was before.  ``final_rows`` adds the rows of a file's second delivery.
+    """
+    later = deliveries(spark, layout, landing_root)
+    original = F.when(F.col("batch_file").startswith(redelivered), F.substring("batch_file", len(redelivered) + 1, 1 << 30))
+    totals = later.groupBy(F.coalesce(original, "batch_file").alias("batch_file")).agg(F.sum("rows").alias("final_rows"))
+    first = first_rows.select("batch_file", "quarantined", F.col("rows").alias("first_rows"))
+    return first.join(totals, "batch_file").select("batch_file", "quarantined", "first_rows", "final_rows")
+
+
+def deliveries(spark: SparkSession, layout: StreamLayout, landing_root: str) -> DataFrame:
+    """``batch_file, quarantined, rows`` for each landed file that is in the bronze or the quarantine table."""
+    broken = spark.table(layout.quarantine).select(
+        relative_file(F.col("source_file"), landing_root).alias("batch_file"), F.lit(True).alias("quarantined"), F.lit(0).cast("long").alias("rows")
+    )
+    sound = rows_per_file(spark.table(layout.bronze), landing_root).select("batch_file", F.lit(False).alias("quarantined"), "rows")
+    return sound.unionAll(broken)
+
+
 def run_silver(spark: SparkSession, layout: StreamLayout, dims: Dimensions) -> str:
     """Drain rows appended to bronze into the silver fact table.
 

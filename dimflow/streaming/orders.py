@@ -210,13 +210,22 @@ def bronze_orders(spark: SparkSession, landing: str, schema: StructType) -> Data
     return rows.where(has_fields(schema))
 
 
-def unreadable_landings(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
-    """A stream of landed files with content that can't be parsed, and when it was met.
+def unreadable_files(spark: SparkSession, landing: str, schema: StructType, known: DataFrame) -> DataFrame:
+    """Landed files whose content can't be parsed, and when that was found.
 
-    A truncated file gives no records, so it has to land again, under a new name.
+    ``known`` lists the ``source_file`` of every file that needs no look, such as those with
+    rows in the bronze table.  The others are few: broken files and empty ones, and only they are
+    read here.  A file that is cut off gives no records, so it has to land again, under a new name.
     """
-    rows = read_landed_orders(spark, landing, schema, view_name=None, lineage=True)
-    return rows.where(~has_fields(schema)).select("source_file", "receipt_time")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+    unknown = listing.select(F.col("path").alias("source_file")).join(known, "source_file", "left_anti")
+    # names of files without a record, with the signs escaped that would make them patterns
+    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", row["source_file"]) for row in unknown.collect()]
+    if not paths:
+        return spark.createDataFrame([], "source_file string, receipt_time timestamp")
+    rows = spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE").json(paths)
+    found = rows.groupBy(decoded_path(F.col("_metadata.file_path")).alias("source_file")).agg(F.max(has_fields(schema)).alias("readable"))
+    return found.where("NOT readable").select("source_file", F.current_timestamp().alias("receipt_time"))
 
 
 def silver_orders(

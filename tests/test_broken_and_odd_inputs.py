@@ -117,11 +117,19 @@ def test_stream_starts_empty_and_sets_broken_files_apart(spark, tmp_path):
     record = {"SalesOrderDetailID": 1, "CustomerID": 1, "ShipToAddressID": 1, "BillToAddressID": 1, "ProductID": 1,
               "OrderDate": stamp, "DueDate": stamp, "ShipDate": stamp}
     (landing / "new orders+1%.json").write_text(json.dumps([record]))
-    (landing / "cut.json").write_text('[{"SalesOrderDetailID": 2, "Cust')
+    (landing / "cut.json").write_text(json.dumps([record, record])[:-20])
     assert sales_stream.streaming_sales_report(spark, layout, dims).count() == 1
     bronze = spark.table(layout.bronze)
     assert "Comment" in bronze.columns
     assert [r["source_file"].rsplit("/", 1)[1] for r in bronze.collect()] == ["new orders+1%.json"]
     assert [r["source_file"].rsplit("/", 1)[1] for r in spark.table(layout.quarantine).collect()] == ["cut.json"]
+    (landing / "nothing[1].json").write_text("[]")
+    first = sales_stream.deliveries(spark, layout, str(landing)).checkpoint()
+    (landing / "redelivered").mkdir()
+    (landing / "redelivered" / "cut.json").write_text(json.dumps([record, record]))
+    for _ in range(2):
+        sales_stream.run_bronze(spark, layout)
+    recovered = sales_stream.landing_recovery(spark, layout, first, str(landing)).collect()
+    assert sorted(map(tuple, recovered)) == [("cut.json", True, 0, 2), ("new orders+1%.json", False, 1, 1)]
     manifest = {r["batch_file"]: r["records"] for r in orders.landing_manifest(spark, str(landing), str(landing)).collect()}
     assert manifest["new orders+1%.json"] == 1
