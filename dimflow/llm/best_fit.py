@@ -18,14 +18,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from dimflow.llm.hashing import slabs
-from dimflow.llm.word_cache import WordCache
+from dimflow.llm.word_cache import CACHED_WORDS, WordCache
 
 OPEN_SEQUENCES = 4096
 BLOCK_TOKENS = 1 << 22
@@ -33,7 +32,7 @@ SLAB_CHARACTERS = 1 << 20
 # White space stays with the word after it, where a byte-level tokenizer cuts. Python also
 # counts four control characters as white space, which Unicode doesn't.
 SPACED_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+").findall
-LETTERS_AND_SIGNS = regex.compile(r"( \p{L}+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII signs; an apostrophe may belong to the letters after it
 
 
 class OpenSequences:
@@ -89,7 +88,7 @@ class ByteTokens:
         self.tokenizer.encode_special_tokens = True
         self.symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = WordCache(self._encode_letters)
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, 2 * CACHED_WORDS)
 
     @classmethod
     def of(cls, definition: str) -> ByteTokens:
@@ -113,10 +112,18 @@ class ByteTokens:
         return [array("I", [token.id for token in model(w)]).tobytes() for w in spelt]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        cut = [match and [part for part in match.groups() if part] for match in map(LETTERS_AND_SIGNS, words)]
-        found = self.letters.ids([parts or [] for parts in cut])
-        others = iter(self._encode_alone([w for w, parts in zip(words, cut, strict=True) if not parts]))
-        return [ids if parts else next(others) for ids, parts in zip(found, cut, strict=True)]
+        cut, others = [], []
+        for w in words:
+            letters = w.rstrip(SIGNS)
+            if w[0] == " " and letters[1:].isalpha():
+                cut.append((w, letters, w[len(letters) :]))
+            else:
+                others.append(w)
+        found = dict(zip(others, self._encode_alone(others), strict=True))
+        self.letters.ids([[part for _, *parts in cut for part in parts if part]])
+        known = self.letters.known
+        found.update((w, known[letters] + known[signs] if signs else known[letters]) for w, letters, signs in cut)
+        return [found[w] for w in words]
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         return self.words.ids([SPACED_WORDS(t) for t in texts])
