@@ -47,8 +47,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     key = ["doc_id", "_version"]
     prints = simhash.with_fingerprint(keyed.select(*key, "text"), shingle=3).select(*key, "fingerprint").checkpoint()
     groups = simhash.near_duplicates(prints, radius=2).where("doc_id IS NOT NULL")
-    first = groups.where("doc_id = component_id").groupBy("component_id").agg(F.min("_version").alias("first"))
-    copies = groups.join(first, "component_id").where("doc_id <> component_id OR _version <> first").select(*key).distinct()
+    own = groups.where("doc_id = component_id")  # the texts of one id, however large its group is
+    first = own.groupBy("doc_id").agg(F.min("_version").alias("first"))
+    later = own.join(first, "doc_id").where("_version <> first")
+    copies = groups.where("doc_id <> component_id").select(*key).unionAll(later.select(*key)).distinct()
     kept = keyed.join(copies, key, "left_anti")
     repeated = prints.where("doc_id IS NOT NULL").groupBy(*key).count().where("count > 1").select(*key).checkpoint()
     if not repeated.isEmpty():
