@@ -21,8 +21,8 @@ def _typed(field: StructField) -> Column:
     raw = F.col("`" + field.name.replace("`", "``") + "`")
     value = F.try_variant_get(raw, "$", field.dataType.simpleString())
     if isinstance(field.dataType, (IntegralType, DecimalType)):
-        # a plain cast would round 2.5 to a whole number
-        return F.when(F.try_variant_get(raw, "$", "decimal(38,12)") == value, value)
+        # a plain cast would round 2.5 to a whole number; whole numbers need no second look
+        return F.when((F.schema_of_variant(raw) == "BIGINT") | (F.try_variant_get(raw, "$", "decimal(38,12)") == value), value)
     if isinstance(field.dataType, BooleanType):
         return F.when(F.schema_of_variant(raw) == "BOOLEAN", value)
     return value
@@ -34,13 +34,16 @@ def with_rescued_values(records: DataFrame, schema: StructType) -> DataFrame:
     Its elements are structs ``field, value``; text comes without its quotes.  It is empty where every value
     fits.  Missing fields and JSON nulls are NULL and count as fitting.  Other columns stay.
     """
-    misfits = []
-    for field in schema.fields:
-        written = F.try_variant_get(F.col("`" + field.name.replace("`", "``") + "`"), "$", "string")
-        misfit = F.struct(F.lit(field.name).alias("field"), written.alias("value"))
-        misfits.append(F.when(written.isNotNull() & _typed(field).isNull(), misfit))
+    names = {field.name: f"_typed_{number}" for number, field in enumerate(schema.fields)}
     others = [F.col(c) for c in records.columns if c not in schema.names]
-    return records.select(*[_typed(f).alias(f.name) for f in schema.fields], F.array_compact(F.array(*misfits)).alias(RESCUED), *others)
+    # each value is brought to its type once, and only those left without one are looked at as text
+    typed = records.select("*", *[_typed(field).alias(names[field.name]) for field in schema.fields])
+    misfits = []
+    for name in schema.names:
+        written = F.try_variant_get(F.col("`" + name.replace("`", "``") + "`"), "$", "string")
+        misfit = F.struct(F.lit(name).alias("field"), written.alias("value"))
+        misfits.append(F.when(F.col(names[name]).isNull() & written.isNotNull(), misfit))
+    return typed.select(*[F.col(names[n]).alias(n) for n in schema.names], F.array_compact(F.array(*misfits)).alias(RESCUED), *others)
 
 
 def rescue_bronze(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from dimflow.functions.schema import parse_hints
-from dimflow.streaming.rescue import rescue_bronze, rescued_values
+from dimflow.streaming.rescue import rescue_bronze, rescued_values, with_rescued_values
 from dimflow.warehouse.catalog import new_run_database
 
 HINTS = "id BIGINT, small TINYINT, amount DECIMAL(6,2), price FLOAT, day TIMESTAMP, flag BOOLEAN, word STRING"
@@ -38,3 +38,10 @@ def test_misfits_are_kept_with_their_file_and_field(spark, tmp_path):
     both = [(2, f"orders/{file}.json", *v) for file in ("a b+c", "later") for v in values]
     assert found == sorted([*both, (3, "orders/later.json", "small", "2.5"), (4, "orders/later.json", "amount", "123456"),
                             (4, "orders/later.json", "small", '{"a":1}')])
+
+
+def test_each_value_is_brought_to_its_type_once(spark):
+    schema = parse_hints("day TIMESTAMP, word STRING")
+    records = spark.createDataFrame([('"soon"', '"a"')], "day string, word string").selectExpr("parse_json(day) AS day", "parse_json(word) AS word")
+    plan = with_rescued_values(records, schema)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("TimestampType") == 1
