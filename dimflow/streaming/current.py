@@ -1,9 +1,10 @@
 """A table of the current version of every order line, kept up to date from the landed files.
 
-Each micro-batch is reduced to one record a line and stored in a partition of its own, so a batch
-that is replayed after a stop replaces itself.  The current version is the greatest record
+Each micro-batch is stored as it arrives in a partition of its own, so a batch that is
+replayed after a stop replaces itself.  The current version is the greatest record
 of a line, which doesn't depend on the order of arrival, nor on how often a record arrives.
 The table's name is a view over the last snapshot and the changes since; a new snapshot folds them in.
+Only lines that changed since the snapshot are compared again; the others are read as they stand.
 """
 
 from __future__ import annotations
@@ -35,14 +36,18 @@ def current_lines(records: DataFrame) -> DataFrame:
 def _describe_current(spark: SparkSession, database: str, table: str, snapshot: str | None, after: int) -> None:
     """Point the view ``table`` at a snapshot and the batches after it; both are noted in its properties."""
     columns = ", ".join(ORDER_RECORD_COLUMNS)
-    source = f"SELECT {columns} FROM {qualified(database, f'{table}_changes')} WHERE batch > {after}"
+    changes = f"{qualified(database, f'{table}_changes')} WHERE batch > {after}"
+    source, unchanged = f"SELECT {columns} FROM {changes}", ""
     if snapshot:
-        source = f"SELECT {columns} FROM {qualified(database, snapshot)} UNION ALL {source}"
+        stored = f"SELECT {', '.join(f's.{c}' for c in ORDER_RECORD_COLUMNS)} FROM {qualified(database, snapshot)} s"
+        changed = f"JOIN (SELECT {', '.join(LINE_KEY)} FROM {changes}) c ON {' AND '.join(f's.{c} <=> c.{c}' for c in LINE_KEY)}"
+        source = f"{source} UNION ALL {stored} LEFT SEMI {changed}"
+        unchanged = f" UNION ALL {stored} LEFT ANTI {changed}"
     record = ", ".join(["RevisionNumber AS _revision", "ModifiedDate AS _modified", *ORDER_RECORD_COLUMNS])
     fields = ", ".join(f"record.{c}" for c in ORDER_RECORD_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(database, table)} TBLPROPERTIES ('snapshot' = '{snapshot or ''}', 'after' = '{after}') AS "
-        f"SELECT {fields} FROM (SELECT max(struct({record})) AS record FROM ({source}) GROUP BY {', '.join(LINE_KEY)})"
+        f"SELECT {fields} FROM (SELECT max(struct({record})) AS record FROM ({source}) GROUP BY {', '.join(LINE_KEY)}){unchanged}"
     )
 
 
@@ -62,7 +67,7 @@ def update_current_lines(
         _describe_current(spark, database, table, None, -1)
 
     def store(batch: DataFrame, number: int) -> None:
-        current_lines(batch).select(ORDER_RECORD_COLUMNS).createOrReplaceTempView("latest_order_lines")
+        batch.select(ORDER_RECORD_COLUMNS).createOrReplaceTempView("latest_order_lines")
         batch.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {qualified(database, changes)} PARTITION (batch = {number}) SELECT * FROM latest_order_lines"
         )

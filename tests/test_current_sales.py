@@ -59,6 +59,21 @@ def test_current_lines_in_any_order_with_restarts(spark, tmp_path, order):
     assert set(found) == CURRENT and len(found) == 3
 
 
+def test_lines_without_changes_since_the_snapshot_are_not_moved(spark, tmp_path):
+    landing, database = tmp_path / "landing", new_run_database(spark, "unmoved")
+    landing.mkdir()
+    (landing / "a.json").write_text(json.dumps([version(line, 1, 1) for line in range(500)]))
+    name = update_current_lines(spark, str(landing), declared_order_schema(), database, str(tmp_path / "checkpoint"))
+    snapshot = snapshot_current_lines(spark, database)
+    current = spark.table(name)
+    assert len(current.collect()) == 500
+    plan = current._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    (scan,) = [n for n, line in enumerate(plan) if "FileScan" in line and snapshot in line]
+    above = [plan[n] for n in range(scan) if depth[n] < min(depth[n + 1 : scan + 1])]
+    assert any("Union" in line for line in above) and not any("Exchange" in line or "Aggregate" in line for line in above)
+
+
 def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     """The progress of the second batch is lost, as in a stop before it was noted."""
     landing, database = tmp_path / "landing", new_run_database(spark, "replay")
