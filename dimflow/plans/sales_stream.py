@@ -117,9 +117,11 @@ def deliveries(spark: SparkSession, layout: StreamLayout, landing_root: str) ->
 def run_silver(spark: SparkSession, layout: StreamLayout, dims: Dimensions) -> str:
     """Drain rows appended to bronze into the silver fact table.
 
-    Hot keys for salting are counted on what bronze holds at the start.
+    Hot keys for salting are counted on what bronze holds at the start.  Every micro-batch reads the
+    dimensions anew, so all rows that wait are taken in one.
     """
-    stream = silver_orders(table_stream(spark, layout.bronze), dims, stored_bronze=spark.table(layout.bronze))
+    waiting = table_stream(spark, layout.bronze, max_files_per_trigger=None)
+    stream = silver_orders(waiting, dims, stored_bronze=spark.table(layout.bronze))
     drain(append_to_table(stream, layout.silver, layout.checkpoint("silver")))
     return layout.silver
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from dimflow.functions.dates import date_dimension
 from dimflow.operators.star import Dimensions, star_fact
-from dimflow.plans.sales_stream import StreamLayout, run_bronze, run_order_streams
+from dimflow.plans.sales_stream import StreamLayout, run_bronze, run_order_streams, run_silver
 from dimflow.streaming.orders import (
     append_to_table,
     declared_order_schema,
@@ -20,7 +20,7 @@ from dimflow.streaming.orders import (
     table_stream,
     tracked_schema,
 )
-from dimflow.warehouse.catalog import new_run_database
+from dimflow.warehouse.catalog import new_run_database, save_table
 
 
 def record(detail, customer=1, day=5, comment=None, qty=2):
@@ -84,6 +84,19 @@ def test_two_waves_and_restarts_equal_the_batch_result(spark, tmp_path):
     assert per_file == {"landing/orders/2023/03/05/a.json": (3, 0), "landing/orders/2023/03/06/b.json": (2, 0)}
 
 
+def test_all_waiting_rows_meet_the_dimensions_in_one_batch(spark, tmp_path):
+    root, lay = layout(spark, tmp_path)
+    land(root, "2023/03/05/a.json", [record(1)])
+    line = spark.read.schema(declared_order_schema()).option("multiLine", "true").option("recursiveFileLookup", "true").json(lay.landing)
+    lineage = "current_timestamp() AS receipt_time", "'a.json' AS source_file"
+    files = spark.range(0, 1001, 1, 1001).selectExpr("id AS SalesOrderDetailID").join(line.drop("SalesOrderDetailID"))
+    save_table(files.selectExpr("*", *lineage), lay.database, lay.bronze_table)
+    assert len(spark.table(lay.bronze).inputFiles()) == 1001
+    silver = run_silver(spark, lay, dims(spark))
+    assert spark.table(silver).count() == 2 * 1001
+    assert [n for n in os.listdir(lay.checkpoint("silver") + "/commits") if not n.startswith(".")] == ["0"]
+
+
 def test_one_bad_value_keeps_the_rest_of_the_file(spark, tmp_path):
     root, lay = layout(spark, tmp_path)
     bad = record(2)
