@@ -75,7 +75,8 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 def decoded_path(path: Column) -> Column:
     """A scanned file's path as the file system names it; scans give it URL-encoded."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(F.contains(path, F.lit("%")), decoded).otherwise(path)
 
 
 def declared_order_schema() -> StructType:
@@ -312,8 +313,9 @@ def landing_manifest(spark: SparkSession, landing: str, landing_root: str) -> Da
         .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
         .json(landing)
-        .groupBy(decoded_path(F.col("_metadata.file_path")).alias("path"))
+        .groupBy(F.col("_metadata.file_path").alias("scanned"))
         .agg(F.count(F.lit(1)).alias("records"))
+        .select(decoded_path(F.col("scanned")).alias("path"), "records")
     )
     return listing.join(records, "path", "left").select(
         relative_file(F.col("path"), landing_root).alias("batch_file"),
@@ -328,8 +330,10 @@ def reconcile_landing(
     """Per landed file: records in the file, bronze rows and silver rows."""
 
     def per_file(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(relative_file(F.col("source_file"), landing_root).alias("batch_file")).agg(
-            F.count(F.lit(1)).alias(name)
+        # names are taken apart once a file, not once a row
+        files = df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+        return files.groupBy(relative_file(F.col("source_file"), landing_root).alias("batch_file")).agg(
+            F.sum("rows").alias(name)
         )
 
     return (
